@@ -94,13 +94,17 @@ def value_at_rank(distinct: DataFrame, targets: DataFrame, group_cols: list[str]
     ``distinct`` carries per-value counts and running totals from
     :func:`running_totals`; ``targets`` is a small table of ranks.
     """
-    cond = [distinct[g] == targets[g] for g in group_cols] + [
-        distinct[before_col] <= targets[rank_col],
-        targets[rank_col] < distinct[before_col] + distinct[count_col],
+    t = targets.select(*[F.col(g).alias(f"_t_{g}") for g in group_cols],
+                       F.col(rank_col).alias("_t_rank"))
+    cond = [F.col(g) == F.col(f"_t_{g}") for g in group_cols] + [
+        F.col(before_col) <= F.col("_t_rank"),
+        F.col("_t_rank") < F.col(before_col) + F.col(count_col),
     ]
-    joined = distinct.join(F.broadcast(targets), cond, "inner")
-    return joined.select(*[targets[g] for g in group_cols], targets[rank_col],
-                         distinct[value_col].alias(value_col))
+    if not group_cols:
+        cond = cond[0] & cond[1] if len(cond) > 1 else cond[0]
+    joined = distinct.join(F.broadcast(t), cond, "inner")
+    return joined.select(*[F.col(f"_t_{g}").alias(g) for g in group_cols],
+                         F.col("_t_rank").alias(rank_col), F.col(value_col))
 
 
 def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:

@@ -96,11 +96,12 @@ def segment_churn_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reference SQL (DuckDB, tables registered as views by name) ----------
 
 CLEANED_CUSTOMERS_SQL = """
-SELECT CAST(RowNumber AS BIGINT) AS row_id, creditscore, geography, gender, age, tenure,
-       CASE WHEN isnan(balance) THEN NULL ELSE balance END AS balance,
-       numofproducts, hascrcard, isactivemember,
-       CASE WHEN isnan(estimatedsalary) THEN NULL ELSE estimatedsalary END AS estimatedsalary,
-       exited
+SELECT CAST(RowNumber AS BIGINT) AS row_id, CreditScore AS creditscore, Geography AS geography,
+       Gender AS gender, Age AS age, Tenure AS tenure,
+       CASE WHEN isnan(Balance) THEN NULL ELSE Balance END AS balance,
+       NumOfProducts AS numofproducts, HasCrCard AS hascrcard, IsActiveMember AS isactivemember,
+       CASE WHEN isnan(EstimatedSalary) THEN NULL ELSE EstimatedSalary END AS estimatedsalary,
+       Exited AS exited
 FROM churn_history
 """
 

@@ -40,7 +40,11 @@ def assert_matches(df, tables_dir: str, sql: str, columns: list[str] | None = No
     """Assert that the Spark DataFrame and the SQL give the same multiset of rows."""
     got = [r.asDict(recursive=True) for r in df.collect()]
     want = duck(tables_dir, sql)
-    columns = columns or [c for c in df.columns if want and c in want[0]]
+    if columns is None:
+        columns = list(df.columns)
+        if want:
+            missing = [c for c in columns if c not in want[0]]
+            assert not missing, f"SQL lacks columns {missing}"
     a = normalise(got, columns, digits)
     b = normalise(want, columns, digits)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
