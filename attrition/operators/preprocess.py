@@ -115,6 +115,9 @@ class FittedPreprocessor:
         With ``fixed_categories`` every contract category gets a column even
         when training saw none of it (its column is then all zeros).
         """
+        return [expr.alias(name) for name, expr in self.named_features(fixed_categories)]
+
+    def named_features(self, fixed_categories: bool = False) -> list[tuple[str, Column]]:
         cols = []
         for name, mode, cats in self.categorical:
             known = CATEGORY_VALUES.get(name, cats)
@@ -123,15 +126,15 @@ class FittedPreprocessor:
             value = F.when(value.isin(cats), value) if cats else F.lit(None).cast("string")
             levels = known if fixed_categories else cats
             for level in levels:
-                cols.append(F.when(value == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
-                            .alias(f"cat__{name}_{level}"))
+                cols.append((f"cat__{name}_{level}",
+                             F.when(value == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))))
         for name, median, mean, scale in self.numeric:
             x = nan_to_null(F.col(name).cast("double"))
             if median is not None:
                 x = F.coalesce(x, F.lit(float(median)))
             mean_v = 0.0 if mean is None else float(mean)
             scale_v = 1.0 if not scale else float(scale)
-            cols.append(((x - F.lit(mean_v)) / F.lit(scale_v)).alias(f"num__{name}"))
+            cols.append((f"num__{name}", (x - F.lit(mean_v)) / F.lit(scale_v)))
         return cols
 
     def transform(self, df: DataFrame, keep: list[str] | None = None,
