@@ -32,11 +32,12 @@ def decode_code(code: Column, column: str) -> Column:
 
 
 def category_or_code(text: Column, column: str) -> Column:
-    """Text of an uploaded category field with integer codes decoded to names."""
-    trimmed = F.trim(text)
-    as_code = F.when(trimmed.rlike(r"^[+-]?[0-9]+(\.0*)?$"),
-                     trimmed.try_cast("double").try_cast("int"))
-    return F.when(as_code.isNotNull(), decode_code(as_code, column)).otherwise(trimmed)
+    """Uploaded category text with known integer codes decoded to names.
+
+    Names and anything that is not a known code are kept as given.
+    """
+    code = F.when(text.rlike(r"^[0-9]+(\.0+)?$"), text.try_cast("double").try_cast("int"))
+    return F.coalesce(decode_code(code, column), text)
 
 
 def category_names(column: str) -> list[str]:
