@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.session import ensure_workers_can_import
+
 # Distinct points per slab: the brute-force kernel compares a slab with itself.
 SLAB_POINTS = 4000
 QUERY_CHUNK = 512
@@ -101,6 +103,7 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
 
     ``rows`` may hold copies (rows sharing ``id_col``); they are counted once.
     """
+    ensure_workers_can_import(rows.sparkSession)
     points = rows.groupBy(F.col(id_col).alias("row_id")).agg(
         F.count(F.lit(1)).alias("_mult"), *[F.first(f).alias(f) for f in features]).persist()
     n = points.count()
@@ -149,8 +152,7 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
     pts = slabs.select(*[F.col(c).alias(c) for c in ["row_id", "_mult", *feats, "_slab"]])
     second = visits.groupBy("_slab").cogroup(pts.groupBy("_slab")).applyInPandas(
         across, CANDIDATE_SCHEMA)
-    result = _merge(first.unionByName(second), k)
-    return result
+    return _merge(first.unionByName(second), k)
 
 
 def expand_to_rows(neighbours: DataFrame, rows: DataFrame, id_col: str = "row_id") -> DataFrame:

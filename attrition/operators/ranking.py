@@ -45,9 +45,17 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     buckets come from approximate quantiles of its distinct values.
     """
     df = df.persist()
+    sizes = df.groupBy(*group_cols).count() if group_cols else df.groupBy().count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest <= VALUES_PER_BUCKET:
+        # Every group fits one window partition: no range split is needed.
+        whole = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return df.select(*df.columns, *[
+            F.coalesce(F.sum(w).over(whole), F.lit(0)).alias(f"{w}{suffix}")
+            for w in weight_cols])
     if bucket is None:
-        bucket = _quantile_buckets(df, group_cols, order_cols[0])
-        keyed = bucket
+        keyed = _quantile_buckets(df, group_cols, order_cols[0], largest)
     else:
         keyed = df.withColumn("_bucket", bucket)
     keys = group_cols + ["_bucket"]
@@ -68,10 +76,10 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     return out
 
 
-def _quantile_buckets(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+def _quantile_buckets(df: DataFrame, group_cols: list[str], value_col: str,
+                      largest: int) -> DataFrame:
     """``df`` with ``_bucket`` from per-group quantiles of its distinct values."""
     sizes = df.groupBy(*group_cols).count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
     n_buckets = min(MAX_BUCKETS, max(1, math.ceil(largest / VALUES_PER_BUCKET)))
     if n_buckets == 1:
         return df.withColumn("_bucket", F.lit(0))

@@ -58,12 +58,12 @@ def smote(rows: DataFrame, k: int = SMOTE_NEIGHBOURS, seed: int = SEED,
     minor = rows.where(F.col(label) == minority)
     neighbours = nearest_neighbours(minor, features, k).persist()
     points = minor.groupBy("row_id").agg(F.count(F.lit(1)).alias("_copies"),
-                                         *[F.first(f).alias(f) for f in features])
+                                         *[F.first(f).alias(f) for f in features]).persist()
     # Every copy draws needed // b times; the first needed % b copies in seeded
     # hash order draw once more.
     base, extra = divmod(needed, b)
     marked = smallest_by_hash(points, "row_id", "_copies", extra, seed)
-    marked = marked.withColumn("_draws", F.col("_copies") * base + F.col("_taken"))
+    marked = marked.withColumn("_draws", F.col("_copies") * base + F.col("_taken")).persist()
     max_id = rows.agg(F.max("row_id")).first()[0] or 0
     hashed = marked.withColumn("_h", seeded_md5(seed, F.col("row_id")))
     numbered = running_totals(hashed.where(F.col("_draws") > 0), [], ["_h", "row_id"], ["_draws"],
@@ -100,7 +100,8 @@ def _synthetic_schema(features: list[str], label: str) -> str:
 def tomek_links(rows: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
                 id_col: str = "row_id") -> DataFrame:
     """(minority_id, majority_id, distance) of opposite-class mutual nearest neighbours."""
-    nearest = nearest_neighbours(rows, features, 1, id_col=id_col).where(F.col("rank") == 1)
+    nearest = nearest_neighbours(rows, features, 1, id_col=id_col).where(
+        F.col("rank") == 1).persist()
     labels = rows.groupBy(F.col(id_col).alias("row_id")).agg(F.first(label).alias("_y"))
     nn = nearest.join(labels, "row_id").select("row_id", "neighbour_id", "distance", "_y")
     a = nn.alias("a")
@@ -122,7 +123,7 @@ def smote_tomek(rows: DataFrame, seed: int = SEED, features: list[str] = FEATURE
     synthetic = smote(originals, seed=seed, features=features, label=label).persist()
     combined = originals.withColumn("_id", F.col("row_id")).unionByName(
         synthetic.select(F.col("synthetic_id").alias("_id"), *features, label)
-        .withColumn("row_id", F.lit(None).cast("long")))
+        .withColumn("row_id", F.lit(None).cast("long"))).persist()
     links = tomek_links(combined, features, label, id_col="_id")
     removed = links.select(F.col("minority_id").alias("_id")).unionByName(
         links.select(F.col("majority_id").alias("_id")))

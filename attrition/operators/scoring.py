@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.session import ensure_workers_can_import
 from attrition.contract import FEATURES, SCORING_THRESHOLD
 from attrition.sources.catalog import CatalogModel, TreeArrays
 
@@ -100,6 +101,7 @@ def score_models(df: DataFrame, models: list[CatalogModel], row_id: str = "row_i
 
 
 def _tree_scores(wide: DataFrame, models: list[CatalogModel], keep_cols: list[str]) -> DataFrame:
+    ensure_workers_can_import(wide.sparkSession)
     shipped = wide.sparkSession.sparkContext.broadcast(models)
     schema_keep = [wide.schema[c] for c in keep_cols]
     schema = T.StructType([T.StructField("model_id", T.LongType())] + schema_keep

@@ -23,9 +23,8 @@ def _train(df: DataFrame) -> DataFrame:
 def transform_split(ingested: DataFrame, exact: bool = True
                     ) -> tuple[DataFrame, FittedPreprocessor]:
     """Fit on the train rows, apply to both splits: row_id, split, 13 features, label."""
+    ingested = ingested.persist()
     prep, _ = fit_preprocessor(_train(ingested), exact=exact)
-    out = prep.transform(ingested, keep=["row_id", "split"], fixed_categories=True)
-    label = ingested.select("row_id", "split", LABEL)
     feats = ingested.select("row_id", "split", *prep.feature_columns(True), F.col(LABEL))
     return feats.select("row_id", "split", *FEATURES, LABEL), prep
 

@@ -21,15 +21,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "attrition") -> SparkSession:
+                  app_name: str = "attrition", driver_memory: str = "16g") -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ensure_workers_can_import(spark)
     return spark
 
 
@@ -65,3 +67,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ensure_workers_can_import(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    Local and client-mode runs share the driver's file system; on a cluster
+    the package is installed on the executors and this changes nothing.
+    """
+    import os
+
+    import attrition
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(attrition.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [parent])
