@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.contract import FEATURES, LABEL
@@ -327,3 +327,42 @@ def train_baseline_models_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def train_tuned_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_tuned_models(Trainer(spark, tables_dir))
+
+
+def combined_report(baseline: DataFrame, tuned: DataFrame) -> DataFrame:
+    """Baseline and tuned rows in one report; baselines have no best_params."""
+    both = baseline.withColumn("training_type", F.lit("Baseline")).unionByName(
+        tuned.withColumn("training_type", F.lit("Tuned")), allowMissingColumns=True)
+    return both.select("training_type", "model", "best_params", "train_accuracy",
+                       "test_accuracy", "f1", "precision", "recall", "roc_auc", "lift_score",
+                       "overfit_warning", "lift_status", "cv_mean", "cv_std")
+
+
+def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole training job, from the customer file to the published winner.
+
+    Ingest and split, stop unless the validation gate passes, fit the
+    preprocessor, train and evaluate the baseline models, search and refit
+    tuned models, and mark the best row by test F1. With ``out_dir`` every
+    stage writes its tables, models and reports there.
+    """
+    from attrition.plans.validate import validate_split
+    validate_split(spark, tables_dir, f"{out_dir}/validation" if out_dir else None,
+                   stop_on_failure=True)
+    trainer = Trainer(spark, tables_dir, out_dir)
+    report = combined_report(train_baseline_models(trainer), train_tuned_models(trainer))
+    best = F.min_by(F.struct("training_type", "model"), F.struct(
+        F.col("f1").isNull(), -F.col("f1"), F.col("training_type"), F.col("model"))) \
+        .over(Window.partitionBy())
+    report = report.withColumn(
+        "is_best", F.struct("training_type", "model") == best)
+    if out_dir:
+        report = report.persist()
+        report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/comparison")
+        report.where(F.col("is_best")).write.mode("overwrite").parquet(
+            f"{out_dir.rstrip('/')}/best_model")
+    return report
+
+
+def training_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_run(spark, tables_dir)
