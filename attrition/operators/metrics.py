@@ -90,7 +90,7 @@ def roc_curve(df: DataFrame, group_cols: list[str], label: str = "label",
     fpr and tpr count rows with score >= the threshold. Groups holding one
     label only give no rows.
     """
-    ranked = _descending_totals(score_counts(df, group_cols, label, score), group_cols)
+    ranked = _descending_totals(score_counts(df, group_cols, label, score).persist(), group_cols)
     valid = ranked.where((F.col("P") > 0) & (F.col("N") > 0))
     points = valid.select(
         *group_cols, F.col("score").alias("threshold"),
@@ -105,7 +105,7 @@ def roc_curve(df: DataFrame, group_cols: list[str], label: str = "label",
 def roc_auc(df: DataFrame, group_cols: list[str], label: str = "label",
             score: str = "score") -> DataFrame:
     """Area under the ROC curve: P(positive outscores negative), ties count half."""
-    ranked = _descending_totals(score_counts(df, group_cols, label, score), group_cols)
+    ranked = _descending_totals(score_counts(df, group_cols, label, score).persist(), group_cols)
     term = F.col("neg") * (F.col("pos_before") + F.col("pos") * F.lit(0.5))
     out = ranked.groupBy(*group_cols).agg(
         F.sum(term).alias("_s"), F.first("P").alias("P"), F.first("N").alias("N"))
@@ -167,7 +167,7 @@ def quantile_edges(df: DataFrame, group_cols: list[str], score: str = "score",
     """
     rows = df.where(F.col(score).isNotNull())
     counts = rows.groupBy(*group_cols, F.col(score).alias("score")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")).persist()
     ranked = running_totals(counts, group_cols, ["score"], ["n"])
     sizes = counts.groupBy(*group_cols).agg(F.sum("n").alias("total"))
     # Positions follow the usual engine arithmetic: (n - 1) * q in doubles.

@@ -31,7 +31,7 @@ from attrition.session import ensure_workers_can_import
 
 # Distinct points per slab: the brute-force kernel compares a slab with itself.
 SLAB_POINTS = 4000
-QUERY_CHUNK = 512
+QUERY_CHUNK = 128
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("neighbour_id", T.LongType()),
@@ -39,34 +39,36 @@ CANDIDATE_SCHEMA = T.StructType([
 
 
 def _topk(qx: np.ndarray, qid: np.ndarray, px: np.ndarray, pid: np.ndarray, pmult: np.ndarray,
-          qmult: np.ndarray, k: int) -> pd.DataFrame:
-    """Candidates (query, neighbour, distance, multiplicity) among the given points."""
-    out = []
-    order_ids = pid
+          qmult: np.ndarray, k: int, self_index: np.ndarray | None = None) -> pd.DataFrame:
+    """Candidates (query, neighbour, distance, multiplicity) among the given points.
+
+    For each query every point at or below its k-th smallest distance is
+    returned (ties included), so the ranks can be cut exactly afterwards.
+    ``self_index`` gives each query's own position among the points; a point
+    is then its own neighbour once per extra copy.
+    """
+    parts = []
     for start in range(0, len(qx), QUERY_CHUNK):
         q = qx[start:start + QUERY_CHUNK]
+        m = len(q)
         diff = q[:, None, :] - px[None, :, :]
         dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        ids = qid[start:start + QUERY_CHUNK]
-        for row in range(len(q)):
-            d = dist[row]
-            mult = pmult.copy()
-            self_hit = order_ids == ids[row]
-            mult[self_hit] = qmult[start + row] - 1
-            keep = mult > 0
-            if not keep.any():
-                continue
-            d_k, id_k, m_k = d[keep], order_ids[keep], mult[keep]
-            order = np.lexsort((id_k, d_k))
-            cum = np.cumsum(m_k[order])
-            last = np.searchsorted(cum, k) + 1
-            sel = order[:last]
-            out.append(pd.DataFrame({"row_id": ids[row], "neighbour_id": id_k[sel],
-                                     "distance": d_k[sel], "mult": np.minimum(m_k[sel], k)}))
-    if not out:
+        mult = np.broadcast_to(pmult, dist.shape).copy()
+        if self_index is not None:
+            mult[np.arange(m), self_index[start:start + m]] = qmult[start:start + m] - 1
+        dist[mult <= 0] = np.inf
+        kk = min(k, px.shape[0])
+        if kk == 0:
+            continue
+        kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
+        r, c = np.nonzero((dist <= kth[:, None]) & np.isfinite(dist))
+        parts.append(pd.DataFrame({"row_id": qid[start + r], "neighbour_id": pid[c],
+                                   "distance": dist[r, c],
+                                   "mult": np.minimum(mult[r, c], k).astype(np.int64)}))
+    if not parts:
         return pd.DataFrame({c.name: pd.Series(dtype=("float64" if c.name == "distance" else "int64"))
                              for c in CANDIDATE_SCHEMA})
-    return pd.concat(out, ignore_index=True)
+    return pd.concat(parts, ignore_index=True)
 
 
 def _slab_bounds(points: DataFrame, axis: str, n_slabs: int) -> list[float]:
@@ -119,7 +121,7 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
         x = pdf[feats].to_numpy(dtype=np.float64)
         ids = pdf["row_id"].to_numpy()
         mult = pdf["_mult"].to_numpy()
-        return _topk(x, ids, x, ids, mult, mult, k)
+        return _topk(x, ids, x, ids, mult, mult, k, self_index=np.arange(len(ids)))
 
     first = slabs.groupBy("_slab").applyInPandas(within, CANDIDATE_SCHEMA).persist()
     edges = [-math.inf] + bounds + [math.inf]

@@ -37,7 +37,7 @@ def exact_medians(df: DataFrame, columns: list[str] = NUMERIC_INPUTS) -> DataFra
     so a column with billions of values is never sorted in one task.
     """
     counts = _numeric_long(df, columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")).persist()
     ranked = running_totals(counts, ["column_name"], ["value"], ["n"])
     sizes = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
     targets = sizes.select(

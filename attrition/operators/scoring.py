@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.session import ensure_workers_can_import
+from attrition.session import ensure_workers_can_import, spread
 from attrition.contract import FEATURES, SCORING_THRESHOLD
 from attrition.sources.catalog import CatalogModel, TreeArrays
 
@@ -82,7 +82,7 @@ def score_models(df: DataFrame, models: list[CatalogModel], row_id: str = "row_i
                  keep: list[str] | None = None) -> DataFrame:
     """(model_id, row_id, probability, keep...) for every row and model."""
     keep_cols = [row_id] + [k for k in (keep or []) if k != row_id]
-    wide = df.select(*keep_cols, *model_feature_columns(models))
+    wide = spread(df).select(*keep_cols, *model_feature_columns(models))
     parts = []
     linear = [m for m in models if not m.is_tree]
     if linear:

@@ -23,7 +23,7 @@ def request_drift_by_week(spark: SparkSession, tables_dir: str,
                           threshold: float = drift.DRIFT_THRESHOLD) -> DataFrame:
     """KS drift of each week's accepted requests from the training split, per input."""
     train = ingest_customer_file(spark, tables_dir).where(F.col("split") == "train")
-    current = weekly_requests(read_table(spark, tables_dir, "score_requests"))
+    current = weekly_requests(read_table(spark, tables_dir, "score_requests")).persist()
     stats = drift.ks_two_sample(train, current, NUMERIC_INPUTS, ["week_start"])
     weeks = current.select("week_start").distinct()
     grid = weeks.select("week_start", F.explode(F.array(*[F.lit(c) for c in NUMERIC_INPUTS]))

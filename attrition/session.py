@@ -83,3 +83,17 @@ def ensure_workers_can_import(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if parent not in paths:
         env["PYTHONPATH"] = os.pathsep.join(paths + [parent])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy row-wise work.
+
+    A small input read from one file arrives as a single partition, which
+    would run parsing or model kernels in one task. Inputs already split at
+    least as finely as the cluster's parallelism are left as they are, so on
+    large tables this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attrition.contract import CATEGORICAL_INPUTS, REQUEST_INTEGER_INPUTS, SCORING_INPUTS
 from attrition.functions.categories import decode_code
+from attrition.session import spread
 
 # A JSON number or a decimal string: sign, digits, optional fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -15,12 +16,11 @@ REQUEST_TYPES = {name: ("int" if name in REQUEST_INTEGER_INPUTS else "double")
                  for name in SCORING_INPUTS}
 
 
-def _field(payload: Column, keys: Column, name: str) -> tuple[Column, Column]:
-    """(reason or NULL, typed value) for one input of a payload."""
+def _field(fields: Column, keys: Column, name: str) -> tuple[Column, Column]:
+    """(reason or NULL, typed value) for one input of a parsed payload."""
     matching = F.filter(keys, lambda k: F.lower(k) == F.lit(name))
     count = F.size(matching)
-    path = F.concat(F.lit("$['"), F.try_element_at(matching, F.lit(1)), F.lit("']"))
-    raw = F.call_function("get_json_object", payload, path)
+    raw = F.try_element_at(fields, F.try_element_at(matching, F.lit(1)))
     text = F.trim(raw)
     number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     if REQUEST_TYPES[name] == "int":
@@ -36,18 +36,25 @@ def _field(payload: Column, keys: Column, name: str) -> tuple[Column, Column]:
 def coerce_records(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """request_id, received_at, accepted, reason and the ten typed inputs.
 
-    Rejected rows keep a reason (the first failing input in contract order,
-    or 'malformed' when the payload is not a JSON object) and NULL values.
+    Each payload is parsed once into a text map. Rejected rows keep a reason
+    (the first failing input in contract order, or 'malformed' when the
+    payload is not a JSON object) and NULL values.
     """
     keep = keep or []
     payload = F.col("payload")
     keys = F.json_object_keys(payload)
     is_object = F.ltrim(payload).startswith("{") & keys.isNotNull()
-    parts = {name: _field(payload, keys, name) for name in SCORING_INPUTS}
-    reason = F.when(~is_object | is_object.isNull(), F.lit("malformed")).otherwise(
+    # A payload repeating a key verbatim is not parsed into a map (its
+    # duplicate is reported from the key list instead).
+    unique = F.size(keys) == F.size(F.array_distinct(keys))
+    fields = F.when(is_object & unique, F.from_json(payload, "map<string,string>"))
+    staged = spread(requests).select("request_id", "received_at", *keep, is_object.alias("_obj"),
+                             keys.alias("_keys"), fields.alias("_fields"))
+    parts = {name: _field(F.col("_fields"), F.col("_keys"), name) for name in SCORING_INPUTS}
+    reason = F.when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("malformed")).otherwise(
         F.coalesce(*[parts[n][0] for n in SCORING_INPUTS]))
-    staged = requests.select("request_id", "received_at", *keep, reason.alias("reason"),
-                             *[parts[n][1].alias(n) for n in SCORING_INPUTS])
+    staged = staged.select("request_id", "received_at", *keep, reason.alias("reason"),
+                           *[parts[n][1].alias(n) for n in SCORING_INPUTS])
     accepted = F.col("reason").isNull()
     return staged.select("request_id", "received_at", *keep, accepted.alias("accepted"), "reason",
                          *[F.when(accepted, F.col(n)).alias(n) for n in SCORING_INPUTS])
