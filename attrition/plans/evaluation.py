@@ -463,3 +463,5 @@ FROM (SELECT customer_id, min(label) AS actual FROM t GROUP BY customer_id) c
 LEFT JOIN s ON s.customer_id = c.customer_id
 GROUP BY c.customer_id, c.actual
 """
+
+SCORE_DECILES_OUTPUT_SQL = f"SELECT run_id, customer_id, score, decile FROM ({SCORE_DECILES_SQL})"

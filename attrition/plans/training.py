@@ -59,12 +59,14 @@ def stratified_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 
 
 def rebalanced_folds(folded: DataFrame, n_folds: int = N_FOLDS) -> dict[int, DataFrame]:
-    """SMOTE-Tomek of the training part of every fold, checkpointed once each."""
-    out = {}
-    for k in range(n_folds):
+    """SMOTE-Tomek of the training part of every fold, checkpointed once each.
+
+    The folds are independent, so their resampling jobs run concurrently.
+    """
+    def build(k: int):
         part = folded.where(F.col("fold") != k).select("row_id", *FEATURES, LABEL)
-        out[k] = cut_lineage(R.smote_tomek(part))
-    return out
+        return lambda: cut_lineage(R.smote_tomek(part))
+    return dict(zip(range(n_folds), _fit_all([build(k) for k in range(n_folds)], n_folds)))
 
 
 def _fit_all(jobs, threads: int = FIT_THREADS):

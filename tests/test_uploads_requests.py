@@ -97,3 +97,9 @@ def test_batch_scoring(spark, small_dir, out_dir):
     B.store_batches(scored, counts, out_dir)
     name = counts.first().batch_name
     assert B.fetch_batch(spark, out_dir, name).count() == counts.first().row_count
+
+
+def test_headers_and_batch_names_match_sql(spark, medium_dir):
+    assert_matches(B.normalize_headers_job(spark, medium_dir), medium_dir, B.NORMALIZE_HEADERS_SQL)
+    assert_matches(B.batch_output_counts_job(spark, medium_dir), medium_dir,
+                   B.BATCH_OUTPUT_COUNTS_SQL)
