@@ -16,11 +16,10 @@ REQUEST_TYPES = {name: ("int" if name in REQUEST_INTEGER_INPUTS else "double")
                  for name in SCORING_INPUTS}
 
 
-def _field(fields: Column, keys: Column, name: str) -> tuple[Column, Column]:
-    """(reason or NULL, typed value) for one input of a parsed payload."""
-    matching = F.filter(keys, lambda k: F.lower(k) == F.lit(name))
-    count = F.size(matching)
-    raw = F.try_element_at(fields, F.try_element_at(matching, F.lit(1)))
+def _field(low: Column, keys: Column, name: str) -> tuple[Column, Column]:
+    """(reason or NULL, typed value) for one input of a lower-cased payload."""
+    count = F.size(keys) - F.size(F.array_remove(keys, F.lit(name)))
+    raw = F.get_json_object(low, f"$.{name}")
     text = F.trim(raw)
     number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     if REQUEST_TYPES[name] == "int":
@@ -36,28 +35,28 @@ def _field(fields: Column, keys: Column, name: str) -> tuple[Column, Column]:
 def coerce_records(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """request_id, received_at, accepted, reason and the ten typed inputs.
 
-    Each payload is parsed once into a text map. Rejected rows keep a reason
-    (the first failing input in contract order, or 'malformed' when the
-    payload is not a JSON object) and NULL values.
+    Keys match case-insensitively, so the payload is lower-cased once (this
+    leaves numbers, null and decimal text unchanged) and each input is read
+    by a fixed path. Rejected rows keep a reason (the first failing input in
+    contract order, or 'malformed' when the payload is not a JSON object) and
+    NULL values.
     """
     keep = keep or []
-    payload = F.col("payload")
-    keys = F.json_object_keys(payload)
-    is_object = F.ltrim(payload).startswith("{") & keys.isNotNull()
-    # A payload repeating a key verbatim is not parsed into a map (its
-    # duplicate is reported from the key list instead).
-    unique = F.size(keys) == F.size(F.array_distinct(keys))
-    fields = F.when(is_object & unique, F.from_json(payload, "map<string,string>"))
-    staged = spread(requests).select("request_id", "received_at", *keep, is_object.alias("_obj"),
-                             keys.alias("_keys"), fields.alias("_fields"))
-    parts = {name: _field(F.col("_fields"), F.col("_keys"), name) for name in SCORING_INPUTS}
+    low = F.lower(F.col("payload"))
+    keys = F.json_object_keys(low)
+    is_object = F.ltrim(low).startswith("{") & keys.isNotNull()
+    staged = spread(requests).select("request_id", "received_at", *keep,
+                                     is_object.alias("_obj"), keys.alias("_keys"),
+                                     low.alias("_low"))
+    parts = {name: _field(F.col("_low"), F.col("_keys"), name) for name in SCORING_INPUTS}
     reason = F.when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("malformed")).otherwise(
         F.coalesce(*[parts[n][0] for n in SCORING_INPUTS]))
-    staged = staged.select("request_id", "received_at", *keep, reason.alias("reason"),
-                           *[parts[n][1].alias(n) for n in SCORING_INPUTS])
-    accepted = F.col("reason").isNull()
-    return staged.select("request_id", "received_at", *keep, accepted.alias("accepted"), "reason",
-                         *[F.when(accepted, F.col(n)).alias(n) for n in SCORING_INPUTS])
+    parsed = F.struct(reason.alias("reason"), *[parts[n][1].alias(n) for n in SCORING_INPUTS])
+    staged = staged.select("request_id", "received_at", *keep, parsed.alias("_p"))
+    accepted = F.col("_p.reason").isNull()
+    return staged.select("request_id", "received_at", *keep, accepted.alias("accepted"),
+                         F.col("_p.reason").alias("reason"),
+                         *[F.when(accepted, F.col(f"_p.{n}")).alias(n) for n in SCORING_INPUTS])
 
 
 def decode_categories(records: DataFrame) -> DataFrame:
