@@ -63,3 +63,21 @@ def test_missing_columns_are_reported(spark):
     from attrition.operators.validation import required_columns
     rows = required_columns(spark, ["creditscore", "age"]).collect()
     assert sum(r.present for r in rows) == 2 and len(rows) == 11
+
+
+def test_csv_reader_types_by_contract(spark, out_dir):
+    from attrition.sources.customer_file import drop_identifiers, read_customer_csv
+    path = f"{out_dir}/customers.csv"
+    # A made-up customer file with padded headers, null tokens and a fractional integer.
+    with open(path, "w") as f:
+        f.write(" RowNumber ,CreditScore,Geography,Gender,Age,Tenure,Balance,NumOfProducts,"
+                "HasCrCard,IsActiveMember,EstimatedSalary,Exited\n")
+        f.write("1,600,France,Male,40,3,NA,2,1,1,5000.5,0\n")
+        f.write("2,5.0,Spain,,null,3.5,10.0,1,0,1,abc,1\n")
+    df = drop_identifiers(read_customer_csv(spark, path))
+    types = dict(df.dtypes)
+    assert types["creditscore"] == "int" and types["balance"] == "double" and types["geography"] == "string"
+    rows = {r.row_id: r for r in df.collect()}
+    assert rows[1].balance is None and rows[1].estimatedsalary == 5000.5
+    assert rows[2].creditscore == 5 and rows[2].age is None and rows[2].tenure is None
+    assert rows[2].gender is None and rows[2].estimatedsalary is None
