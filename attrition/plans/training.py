@@ -26,7 +26,8 @@ from attrition.plans.features import transform_features
 from attrition.session import cut_lineage
 
 N_FOLDS = 5
-FIT_THREADS = 8
+# Concurrent fits: small fits are bound by job scheduling, not by cores.
+FIT_THREADS = 16
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
