@@ -341,6 +341,15 @@ def combined_report(baseline: DataFrame, tuned: DataFrame) -> DataFrame:
                        "overfit_warning", "lift_status", "cv_mean", "cv_std")
 
 
+def mark_best(report: DataFrame) -> DataFrame:
+    """Flag the row with the highest test F1 (ties by training type, then model)."""
+    # The report has one row per trained model, so a window over all of it is tiny.
+    best = F.min_by(F.struct("training_type", "model"), F.struct(
+        F.col("f1").isNull(), -F.col("f1"), F.col("training_type"), F.col("model"))) \
+        .over(Window.partitionBy())
+    return report.withColumn("is_best", F.struct("training_type", "model") == best)
+
+
 def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole training job, from the customer file to the published winner.
 
@@ -353,12 +362,8 @@ def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     validate_split(spark, tables_dir, f"{out_dir}/validation" if out_dir else None,
                    stop_on_failure=True)
     trainer = Trainer(spark, tables_dir, out_dir)
-    report = combined_report(train_baseline_models(trainer), train_tuned_models(trainer))
-    best = F.min_by(F.struct("training_type", "model"), F.struct(
-        F.col("f1").isNull(), -F.col("f1"), F.col("training_type"), F.col("model"))) \
-        .over(Window.partitionBy())
-    report = report.withColumn(
-        "is_best", F.struct("training_type", "model") == best)
+    report = mark_best(combined_report(train_baseline_models(trainer),
+                                       train_tuned_models(trainer)))
     if out_dir:
         report = report.persist()
         report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/comparison")

@@ -70,3 +70,17 @@ def test_search_points():
     xgb = C.sample_points("XGBoost")
     assert len(xgb) == 10 and len({str(sorted(p.items())) for p in xgb}) == 10
     assert xgb == C.sample_points("XGBoost")
+
+
+def test_combined_report_marks_the_best_f1(spark):
+    cols = ("model string, train_accuracy double, test_accuracy double, f1 double, precision double, "
+            "recall double, roc_auc double, cv_mean double, cv_std double, lift_score double, "
+            "overfit_warning string, lift_status string")
+    base = spark.createDataFrame([("A", .8, .8, .5, .5, .5, .7, .5, .01, 2.0, "w", "l"),
+                                  ("B", .8, .8, .6, .5, .5, .7, .5, .01, 2.0, "w", "l")], cols)
+    tuned = base.where("model = 'A'").withColumn("f1", F.lit(0.55)).withColumn(
+        "best_params", F.lit('{"classifier__C": 1}'))
+    rows = T.mark_best(T.combined_report(base, tuned)).collect()
+    by = {(r.training_type, r.model): r for r in rows}
+    assert len(rows) == 3 and by[("Baseline", "B")].is_best
+    assert sum(r.is_best for r in rows) == 1 and by[("Baseline", "A")].best_params is None
