@@ -2,15 +2,15 @@
 
 Points are sliced into slabs along one feature axis at quantile boundaries.
 
-* Round 1: every slab finds each of its points' k nearest neighbours among
+* Pass 1: every slab finds each of its points' k nearest neighbours among
   the slab's own points (a brute-force NumPy kernel per slab).
-* Round 2: the k-th distance r of a point bounds where a closer neighbour
+* Pass 2: the k-th distance r of a point bounds where a closer neighbour
   could be: only slabs overlapping [x - r, x + r] on the axis. The point is
   sent to those slabs alone and searched there.
 * The candidates of both rounds are merged per point.
 
 This is exact, and a point is compared with far fewer than all others. The
-approximate search stops round 2 at the two adjacent slabs.
+approximate search stops pass 2 at the two adjacent slabs.
 
 Exact copies (rows sharing an id) are one point with a multiplicity: a point
 with c copies is its own neighbour c - 1 times at distance 0, and a neighbour
