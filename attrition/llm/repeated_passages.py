@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm.encoding import text_slices
-from attrition.llm.words import hash_runs, hash_words
+from attrition.llm.words import UNNAMED, hash_runs, hash_words
 from attrition.sources.tables import read_table
 
 ROUTE_WORDS = 4            # a window goes where its lowest-hashed run of so many words sends it
 BUCKETS_PER_PARTITION = 8  # evens out the partitions' load
-UNNAMED = (1 << 63) - 1
 
 
 def _starts_earlier(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -9,6 +9,8 @@ MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER_CASE = np.arange(256, dtype="u1")
 LOWER_CASE[ord("A"):ord("Z") + 1] += 32
+# Stands for a missing document id: it counts as the largest.
+UNNAMED = (1 << 63) - 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
