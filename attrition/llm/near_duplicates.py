@@ -22,7 +22,7 @@ MINIMA = 128          # minima in a signature, 16 bits each
 TREES = 16            # signature orders; each starts at another minimum
 FIRST_DEPTH = 2       # minima that neighbours in an order share at least
 REGION_SETS = 512     # a region with more sets is cut at twice the depth
-MAYBE, SURELY = 0.22, 0.13  # distance of an estimate from the threshold: below it out of reach, above it beyond doubt
+MARGIN = 0.13         # estimates of a similarity stay within this distance (3.4 standard deviations)
 _FACTORS = mix(np.arange(1, 2 * MINIMA + 1, dtype="u8")).astype("u4").reshape(2, MINIMA)
 
 
@@ -91,72 +91,92 @@ def _whole_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def likely_links(signatures: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Pairs of a region to compare in full.
+def _alike(signatures: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Estimated similarities within a region; 0 where sizes or estimate rule a link out."""
+    alike = np.empty((len(signatures), len(signatures)), np.float32)
+    for row, own in zip(alike, signatures):
+        row[:] = (signatures == own).mean(1)
+    alike[np.minimum.outer(sizes, sizes) < similarity * np.maximum.outer(sizes, sizes)] = 0
+    alike[alike < similarity - MARGIN] = 0
+    return alike
+
 
-    Estimates come from the signatures. Sets whose links are beyond doubt form
-    clusters, for which the strongest links that hold them together are enough.
-    All pairs between clusters that may be similar enough are compared.
+def strongest_links(alike: np.ndarray) -> np.ndarray:
+    """The links of a maximum spanning forest (Prim's algorithm).
+
+    Every link outside it is bridged by links at least as strong, so these
+    mostly show the groups without comparing all pairs.
     """
-    n = len(signatures)
-    alike = np.empty((n, n), np.float32)
-    for i in range(n):
-        alike[i] = (signatures == signatures[i]).mean(1)
-    alike[np.minimum.outer(sizes, sizes) < similarity * np.maximum.outer(sizes, sizes)] = 0
-    sure = similarity + SURELY
-    # Prim's algorithm: the strongest link of each set to those before it.
-    best, to, left = alike[0].copy(), np.zeros(n, int), np.ones(n, bool)
-    left[0], cluster, count, tree = False, np.zeros(n, int), 0, []
-    for _ in range(n - 1):
+    best, to, left, links = alike[0].copy(), np.zeros(len(alike), int), np.ones(len(alike), bool), []
+    left[0] = False
+    for _ in range(len(alike) - 1):
         i = int(np.where(left, best, -1).argmax())
         left[i] = False
-        if best[i] >= sure:
-            tree.append((to[i], i))
-            cluster[i] = cluster[to[i]]
-        else:
-            count += 1
-            cluster[i] = count
+        if best[i] > 0:
+            links.append((to[i], i))
         closer = alike[i] > best
         best[closer], to[closer] = alike[i][closer], i
-    pairs = np.argwhere(np.triu((alike >= similarity - MAYBE) & (cluster[:, None] != cluster[None, :]), 1))
-    return np.concatenate([pairs, np.array(tree, int).reshape(-1, 2)])
+    return np.array(links, int).reshape(-1, 2)
+
+
+def links_between(alike: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """All possible links between sets of different groups."""
+    return np.argwhere(np.triu((alike > 0) & (groups[:, None] != groups[None, :]), 1))
+
 
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """Sets by the regions of the forest that they share: ``region``, ``rep``.
 
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets that are neighbours in some order of the forest: ``a`` < ``b``."""
+    A region has at most ``REGION_SETS`` sets. Of more sets that are equal in
+    every minimum, each makes a region of its own with the smallest one.
+    """
     signed = sets.select("rep", "signature")
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     members = _sized(signed.select("rep", "signature", trees.alias("tree")).select("rep", "tree", _region(FIRST_DEPTH).alias("region")))
-    depth, regions, stars = FIRST_DEPTH, [], []
+    depth, regions = FIRST_DEPTH, []
     while True:
         regions.append(members.filter(F.col("sets") <= REGION_SETS).select("region", "rep"))
         crowded = members.filter(F.col("sets") > REGION_SETS)
         if crowded.isEmpty():
             break
-        if depth == MINIMA:  # equal in every minimum: all are compared with one of them
-            hubs = crowded.groupBy("region").agg(F.min("rep").alias("a"))
-            stars.append(crowded.join(hubs, "region").filter("a < rep").select("a", F.col("rep").alias("b")))
+        if depth == MINIMA:
+            hubs = crowded.groupBy("region").agg(F.min("rep").alias("hub"))
+            pair = F.xxhash64("region", "rep").alias("region")
+            spokes = crowded.join(hubs, "region").filter("hub < rep")
+            regions += [spokes.select(pair, "rep"), spokes.select(pair, F.col("hub").alias("rep"))]
             break
         depth *= 2
         members = _sized(crowded.select("rep", "tree").join(signed, "rep").select("rep", "tree", _region(depth).alias("region")))
 
+    return reduce(DataFrame.union, regions)
+
+
+def _candidates(neighbours: DataFrame, sets: DataFrame, similarity: float, roots: DataFrame | None = None) -> DataFrame:
+    """Pairs to compare in full (``a`` < ``b``): the strongest links of every
+    region or, with ``roots``, all that may link different groups."""
+
     def compare(batches):
         for table in _whole_regions(batches):
-            region, rep, size = (table.column(i).to_numpy() for i in range(3))
-            signatures = np.frombuffer(b"".join(table.column(3).to_pylist()), "<u2").reshape(-1, MINIMA)
+            region, rep, size, group = (table.column(i).to_numpy() for i in range(4))
+            signatures = np.frombuffer(b"".join(table.column(4).to_pylist()), "<u2").reshape(-1, MINIMA)
             edges, found = np.append(np.flatnonzero(np.diff(region, prepend=region[0] - 1)), len(region)), []
             for start, end in zip(edges[:-1], edges[1:]):
-                pairs = likely_links(signatures[start:end], size[start:end], similarity)
+                if between and (group[start:end] == group[start]).all():
+                    continue
+                alike = _alike(signatures[start:end], size[start:end], similarity)
+                pairs = links_between(alike, group[start:end]) if between else strongest_links(alike)
                 found.append(np.sort(rep[start:end][pairs], axis=1))
-            found = np.concatenate(found)
+            found = np.concatenate([np.empty((0, 2), "i8"), *found])
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-    near = (reduce(DataFrame.union, regions).join(sets, "rep").select("region", "rep", "n_shingles", "signature")
-            .repartition("region").sortWithinPartitions("region", "rep").mapInArrow(compare, "a long, b long"))
-    return reduce(DataFrame.union, [near, *stars]).distinct()
+    between = roots is not None
+    signed = sets.withColumn("group", F.col("rep")) if roots is None else (
+        sets.join(roots, sets["rep"] == roots["node"], "left").withColumn("group", F.coalesce("root", "rep")))
+    return (neighbours.join(signed, "rep").select("region", "rep", "n_shingles", "group", "signature")
+            .repartition("region").sortWithinPartitions("region", "rep").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     percent = round(100 * similarity)
 
@@ -169,8 +189,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFram
                 union = np.array([len(a) + len(b) for a, b in zip(left, right)]) - shared
                 yield rows.select([0, 1]).filter(pa.array(100 * shared >= percent * union))
 
-    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    texts = cut_lineage(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     left, right = texts.toDF("a", "left_text"), texts.toDF("b", "right_text")
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text")
             .mapInArrow(confirm, "a long, b long"))
@@ -188,7 +206,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str
 
     Equal sets are one set from the start. Candidates are sets that share the
     first minima in one of several signature orders; crowded regions of an order
-    are cut deeper until they are small. Candidates are confirmed on full sets.
+    are cut deeper until they are small. The strongest links of each region are
+    confirmed on full sets first, then all that may join the groups so found.
 
     Ids are integers; a null id counts as the largest. Texts without words, null
     ones too, are groups of their own. Rows repeated under one id share its
@@ -199,8 +218,16 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str
     sketches = cut_lineage(_sketch(keyed))
     sets = cut_lineage(sketches.filter("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-    pairs = cut_lineage(_candidates(sets.drop("set_key"), similarity))
-    roots = connected_components(_confirmed(pairs, keyed, similarity))
+    neighbours = cut_lineage(_neighbours(sets))
+    pairs = cut_lineage(_candidates(neighbours, sets, similarity))
+    # Whatever may be linked has a strongest link, so these texts do for both rounds.
+    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
+    texts = cut_lineage(keyed.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    links = cut_lineage(_confirmed(pairs, texts, similarity))
+    roots = connected_components(links)
+    bridges = cut_lineage(_confirmed(_candidates(neighbours, sets, similarity, roots), texts, similarity))
+    if not bridges.isEmpty():
+        roots = connected_components(roots.union(bridges))
     groups = sets.join(roots, sets["rep"] == roots["node"], "left").select(
         "set_key", F.coalesce("root", "rep").alias("component_id"))
     named = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
