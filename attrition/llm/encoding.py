@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -15,8 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Distinct chunks per generation of a worker's cache; two generations are held,
-# which bounds the cache at roughly 150 MB.
-CACHED_CHUNKS = 300_000
+# which bounds the cache at roughly 200 MB.
+CACHED_CHUNKS = 500_000
+# How a byte-level vocabulary writes a space.
+SPACE_MARK = "\u0120"
 # Bytes of text handled at once in a task.
 SLICE_BYTES = 4_000_000
 
@@ -66,11 +69,31 @@ class ByteLevelEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = ChunkCache(self._encode_chunks)
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self._tokenizer.get_vocab_size()
 
+    def _whole(self, text: str) -> bytes:
+        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in encoded]
+        """Split chunks as the library does, then encode each distinct word once."""
+        split, words, parts = self._tokenizer.pre_tokenizer.pre_tokenize_str, {}, []
+        for chunk in chunks:
+            if chunk[:1] == " " and chunk.isascii() and chunk[1:].isalpha():
+                found = (SPACE_MARK + chunk[1:],)  # a plain word
+            elif any(s in chunk for s in self._special):
+                words[chunk] = self._whole(chunk)
+                found = (chunk,)
+            else:
+                found = [word for word, _ in split(chunk)]
+            parts.append(found)
+            for word in found:
+                words.setdefault(word, None)
+        tokenize = self._tokenizer.model.tokenize
+        for word, ids in words.items():
+            if ids is None:
+                words[word] = array("I", [t.id for t in tokenize(word)]).tobytes()
+        return [b"".join([words[w] for w in found]) for found in parts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [i for i, t in enumerate(texts) if "  " in t or "\0" in t or t.endswith(" ")]
@@ -79,7 +102,7 @@ class ByteLevelEncoder:
             chunks[i] = []
         out = self._cache.encode(chunks)
         for i in whole:
-            out[i] = self._encode_chunks([texts[i]])[0]
+            out[i] = self._whole(texts[i])
         return out
 
 
