@@ -170,13 +170,13 @@ def quantile_edges(df: DataFrame, group_cols: list[str], score: str = "score",
         F.count(F.lit(1)).alias("n")).persist()
     ranked = running_totals(counts, group_cols, ["score"], ["n"])
     sizes = counts.groupBy(*group_cols).agg(F.sum("n").alias("total"))
-    # Positions follow the usual engine arithmetic: (n - 1) * q in doubles.
-    probs = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
-    steps = sizes.select(*group_cols, "total", F.explode(probs).alias("q"))
-    position = (F.col("total") - 1).cast("double") * F.col("q")
-    steps = steps.select(*group_cols, F.col("q").alias("i"), F.floor(position).alias("lo"),
-                         F.ceil(position).alias("hi"),
-                         (position - F.floor(position)).alias("frac"))
+    # Positions i * (n - 1) / bins, split into rank and remainder in whole numbers.
+    steps = sizes.select(*group_cols, "total", F.explode(F.sequence(F.lit(0), F.lit(bins))).alias("i"))
+    reach = (F.col("total") - 1) * F.col("i")
+    rest = F.pmod(reach, F.lit(bins))
+    lo = ((reach - rest) / bins).cast("long")
+    steps = steps.select(*group_cols, "i", lo.alias("lo"), (lo + (rest > 0).cast("long")).alias("hi"),
+                         (rest / bins).alias("frac"))
     targets = steps.select(*group_cols, F.explode(F.array_distinct(F.array("lo", "hi")))
                            .alias("rank")).distinct()
     values = value_at_rank(ranked, targets, group_cols, "score", "n", "n_before")
@@ -184,7 +184,8 @@ def quantile_edges(df: DataFrame, group_cols: list[str], score: str = "score",
     hi = values.select(*group_cols, F.col("rank").alias("hi"), F.col("score").alias("s_hi"))
     q = steps.join(lo, group_cols + ["lo"]).join(hi, group_cols + ["hi"])
     # Weighted form (1 - d) * low + d * high, as SQL engines interpolate.
-    value = F.when(F.col("lo") == F.col("hi"), F.col("s_lo")).otherwise(
+    # Equal neighbours are the edge itself, which no rounding may move.
+    value = F.when(F.col("s_lo") == F.col("s_hi"), F.col("s_lo")).otherwise(
         (F.lit(1.0) - F.col("frac")) * F.col("s_lo") + F.col("frac") * F.col("s_hi"))
     return q.groupBy(*group_cols).agg(
         F.array_sort(F.array_distinct(F.collect_list(value))).alias("edges"))

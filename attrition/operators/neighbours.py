@@ -1,16 +1,17 @@
 """Exact and approximate k-nearest-neighbour search over feature rows.
 
-Points are sliced into slabs along one feature axis at quantile boundaries.
+Points are divided into cells by cutting along several axes (a k-d tree over a
+bounded sample), so a column with few values never makes one crowded slab.
 
-* Pass 1: every slab finds each of its points' k nearest neighbours among
-  the slab's own points (a brute-force NumPy kernel per slab).
+* Pass 1: every cell finds each of its points' k nearest neighbours among
+  the cell's own points (a brute-force NumPy kernel per cell).
 * Pass 2: the k-th distance r of a point bounds where a closer neighbour
-  could be: only slabs overlapping [x - r, x + r] on the axis. The point is
-  sent to those slabs alone and searched there.
+  could be: only in cells whose bounding box is within r. The point is sent
+  to those cells alone and searched there.
 * The candidates of both rounds are merged per point.
 
-This is exact, and a point is compared with far fewer than all others. The
-approximate search stops pass 2 at the two adjacent slabs.
+This is exact. The approximate search visits at most the nearest
+``APPROX_CELLS`` of those cells.
 
 Exact copies (rows sharing an id) are one point with a multiplicity: a point
 with c copies is its own neighbour c - 1 times at distance 0, and a neighbour
@@ -29,8 +30,11 @@ from pyspark.sql import types as T
 
 from attrition.session import ensure_workers_can_import
 
-# Distinct points per slab: the brute-force kernel compares a slab with itself.
-SLAB_POINTS = 4000
+# Distinct points per cell: the brute-force kernel compares a cell with itself.
+CELL_POINTS = 4000
+# Points that the cuts are chosen from.
+SAMPLE_POINTS = 50_000
+APPROX_CELLS = 12
 QUERY_CHUNK = 128
 
 CANDIDATE_SCHEMA = T.StructType([
@@ -71,17 +75,46 @@ def _topk(qx: np.ndarray, qid: np.ndarray, px: np.ndarray, pid: np.ndarray, pmul
     return pd.concat(parts, ignore_index=True)
 
 
-def _slab_bounds(points: DataFrame, axis: str, n_slabs: int) -> list[float]:
-    if n_slabs <= 1:
-        return []
-    probs = [i / n_slabs for i in range(1, n_slabs)]
-    bounds = points.agg(F.percentile_approx(axis, probs, 10_000)).first()[0]
-    return sorted(set(float(b) for b in bounds))
+def _cut_cells(sample: np.ndarray, cells: int) -> list[tuple[int, float, int, int]]:
+    """Nodes (axis, cut, left, right) of a k-d tree whose leaves hold at most 1/``cells`` of the points.
 
-
-def _slab_of(x, bounds: list[float]):
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= x)) \
-        if bounds else F.lit(0)
+    A group of points is cut at the median of its widest axis that has a point
+    on either side. Leaves are negative: -1 - cell number.
+    """
+    nodes, leaves = [], 0
+
+    def cut(points: np.ndarray) -> int:
+        nonlocal leaves
+        if len(points) * cells > len(sample):
+            for axis in np.argsort(-points.std(0), kind="stable"):
+                middle = np.median(points[:, axis])
+                below = points[:, axis] <= middle
+                if not below.all():
+                    nodes.append(None)
+                    at = len(nodes) - 1
+                    left = cut(points[below])
+                    nodes[at] = (int(axis), float(middle), left, cut(points[~below]))
+                    return at
+        leaves += 1
+        return -leaves
+
+    cut(sample)
+    return nodes
+
+
+def _cell_of(x: np.ndarray, nodes: list[tuple[int, float, int, int]]) -> np.ndarray:
+    cell = np.zeros(len(x), np.int64)
+    waiting = [(0, np.arange(len(x)))] if nodes else []
+    while waiting:
+        node, rows = waiting.pop()
+        axis, middle, left, right = nodes[node]
+        below = x[rows, axis] <= middle
+        for child, part in ((left, rows[below]), (right, rows[~below])):
+            if child < 0:
+                cell[part] = -1 - child
+            else:
+                waiting.append((child, part))
+    return cell
 
 
 def _merge(candidates: DataFrame, k: int) -> DataFrame:
@@ -99,23 +132,27 @@ def _merge(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str = "row_id",
-                       exact: bool = True, axis: str | None = None,
-                       slab_points: int = SLAB_POINTS) -> DataFrame:
+                       exact: bool = True, cell_points: int = CELL_POINTS) -> DataFrame:
     """(row_id, rank, neighbour_id, distance) for each distinct id of ``rows``.
 
     ``rows`` may hold copies (rows sharing ``id_col``); they are counted once.
     """
     ensure_workers_can_import(rows.sparkSession)
+    feats = list(features)
     points = rows.groupBy(F.col(id_col).alias("row_id")).agg(
-        F.count(F.lit(1)).alias("_mult"), *[F.first(f).alias(f) for f in features]).persist()
+        F.count(F.lit(1)).alias("_mult"), *[F.first(f).cast("double").alias(f) for f in feats]).persist()
     n = points.count()
-    if axis is None:
-        spread = points.agg(*[F.stddev_pop(f).alias(f) for f in features]).first()
-        axis = max(features, key=lambda f: spread[f] or 0.0)
-    n_slabs = max(1, math.ceil(n / slab_points))
-    bounds = _slab_bounds(points, axis, n_slabs)
-    slabs = points.withColumn("_slab", _slab_of(F.col(axis), bounds))
-    feats = list(features)
+    part = int(1e6 * min(1.0, SAMPLE_POINTS / max(n, 1)))
+    n_cells = math.ceil(n / cell_points)
+    sample = points.where(F.pmod(F.xxhash64("row_id"), F.lit(1_000_000)) < part).select(*feats)
+    nodes = _cut_cells(sample.toPandas().to_numpy(float), n_cells) if n_cells > 1 else []
+
+    def place(batches):
+        for pdf in batches:
+            yield pdf.assign(_cell=_cell_of(pdf[feats].to_numpy(float), nodes))
+
+    cells = points.withColumn("_cell", F.lit(0).cast("long")) if not nodes else points.mapInPandas(
+        place, T.StructType([*points.schema.fields, T.StructField("_cell", T.LongType())])).persist()
 
     def within(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[feats].to_numpy(dtype=np.float64)
@@ -123,37 +160,42 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
         mult = pdf["_mult"].to_numpy()
         return _topk(x, ids, x, ids, mult, mult, k, self_index=np.arange(len(ids)))
 
-    first = slabs.groupBy("_slab").applyInPandas(within, CANDIDATE_SCHEMA).persist()
-    edges = [-math.inf] + bounds + [math.inf]
+    first = cells.groupBy("_cell").applyInPandas(within, CANDIDATE_SCHEMA)
+    if not nodes:
+        return _merge(first, k)
+    first = first.persist()
+    # One row per cell: its bounding box.
+    boxes = cells.groupBy("_cell").agg(*[F.min(f) for f in feats], *[F.max(f) for f in feats]).toPandas().to_numpy(float)
+    number, low, high = boxes[:, 0].astype(np.int64), boxes[:, 1:len(feats) + 1], boxes[:, len(feats) + 1:]
     radius = _merge(first, k).groupBy("row_id").agg(
         F.max("rank").alias("_got"), F.max("distance").alias("_r"))
-    info = slabs.join(radius, "row_id", "left").select(
-        "row_id", "_mult", "_slab", F.col(axis).alias("_x"), *feats,
-        F.when(F.coalesce(F.col("_got"), F.lit(0)) < k, F.lit(math.inf)).otherwise(F.col("_r"))
-        .alias("_r"))
-    lows = F.array(*[F.lit(e) for e in edges[:-1]])
-    highs = F.array(*[F.lit(e) for e in edges[1:]])
-    reach = F.filter(F.sequence(F.lit(0), F.lit(len(edges) - 2)), lambda s: (
-        (F.element_at(highs, s + 1) >= F.col("_x") - F.col("_r"))
-        & (F.element_at(lows, s + 1) <= F.col("_x") + F.col("_r"))
-        & (s != F.col("_slab"))))
-    if not exact:
-        reach = F.filter(reach, lambda s: F.abs(s - F.col("_slab")) == 1)
-    visits = info.select("row_id", "_mult", *feats, F.explode(reach).alias("_slab"))
+    reach = F.when(F.coalesce(F.col("_got"), F.lit(0)) < k, F.lit(math.inf)).otherwise(F.col("_r"))
+    info = cells.join(radius, "row_id", "left").select("row_id", *feats, "_cell", reach.alias("_r"))
+
+    def visit(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), QUERY_CHUNK):
+                part = pdf.iloc[start:start + QUERY_CHUNK]
+                x = part[feats].to_numpy(float)[:, None, :]
+                away = np.sqrt((np.maximum(np.maximum(low - x, x - high), 0) ** 2).sum(2))
+                away[number[None, :] == part["_cell"].to_numpy()[:, None]] = np.nan
+                # Rounding must not hide a neighbour at exactly this distance.
+                near = away <= part["_r"].to_numpy()[:, None] * (1 + 1e-9)
+                if not exact and len(number) > APPROX_CELLS:
+                    near &= away <= np.sort(away, axis=1)[:, [APPROX_CELLS - 1]]
+                query, cell = np.nonzero(near)
+                yield part.iloc[query][["row_id", *feats]].assign(_cell=number[cell])
+
+    visits = info.mapInPandas(visit, T.StructType([
+        T.StructField("row_id", T.LongType()), *[T.StructField(f, T.DoubleType()) for f in feats],
+        T.StructField("_cell", T.LongType())]))
 
     def across(key, queries: pd.DataFrame, pts: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or pts.empty:
-            return _topk(np.zeros((0, len(feats))), np.zeros(0, dtype=np.int64),
-                         np.zeros((0, len(feats))), np.zeros(0, dtype=np.int64),
-                         np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), k)
-        qx = queries[feats].to_numpy(dtype=np.float64)
-        px = pts[feats].to_numpy(dtype=np.float64)
+        qx, px = queries[feats].to_numpy(dtype=np.float64), pts[feats].to_numpy(dtype=np.float64)
         return _topk(qx, queries["row_id"].to_numpy(), px, pts["row_id"].to_numpy(),
-                     pts["_mult"].to_numpy(), queries["_mult"].to_numpy() * 0 + 1, k)
+                     pts["_mult"].to_numpy(), np.ones(len(queries), dtype=np.int64), k)
 
-    pts = slabs.select(*[F.col(c).alias(c) for c in ["row_id", "_mult", *feats, "_slab"]])
-    second = visits.groupBy("_slab").cogroup(pts.groupBy("_slab")).applyInPandas(
-        across, CANDIDATE_SCHEMA)
+    second = visits.groupBy("_cell").cogroup(cells.groupBy("_cell")).applyInPandas(across, CANDIDATE_SCHEMA)
     return _merge(first.unionByName(second), k)
 
 

@@ -381,9 +381,12 @@ SELECT run_id, threshold, precision, recall, f1 FROM (
 
 SCORE_DECILES_SQL = f"""
 WITH t AS ({TEST_SCORES_SQL}),
-e AS (SELECT run_id, list_sort(list_distinct(quantile_cont(score,
-             [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS edges
-      FROM t GROUP BY run_id)
+s AS (SELECT run_id, list(score ORDER BY score) AS scores, count(*) - 1 AS n FROM t GROUP BY run_id),
+q AS (SELECT run_id, scores[i * n // 10 + 1] AS low, scores[(i * n + 9) // 10 + 1] AS high, (i * n % 10) / 10.0 AS part
+      FROM s, range(11) AS r(i)),
+e AS (SELECT run_id, list_sort(list_distinct(list(
+             CASE WHEN low = high THEN low ELSE (1 - part) * low + part * high END))) AS edges
+      FROM q GROUP BY run_id)
 SELECT t.run_id, customer_id, score, label,
        CAST(len(list_filter(edges[2:], lambda x: x < score)) AS INTEGER) AS decile
 FROM t JOIN e USING (run_id)

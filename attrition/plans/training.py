@@ -3,20 +3,21 @@
 The transformed training rows are checkpointed once. Each fold's rebalanced
 table is built once and checkpointed, then reused by every model and every
 grid point, so a full search resamples six tables however many fits it
-makes. Fits are independent Spark jobs and run concurrently from a thread
-pool. All scores of a stage are evaluated together in grouped aggregations.
+makes. All fits of a stage run as tasks of one Spark job. All scores of a stage are evaluated together in grouped aggregations.
 """
 
 from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.contract import FEATURES, LABEL
 from attrition.operators import classifiers as C
+from attrition.operators.fits import FittedModel, fit_all, node_table, score_all
 from attrition.operators import metrics as M
 from attrition.operators import neighbours as N
 from attrition.operators import resample as R
@@ -26,8 +27,8 @@ from attrition.plans.features import transform_features
 from attrition.session import cut_lineage
 
 N_FOLDS = 5
-# Concurrent fits: small fits are bound by job scheduling, not by cores.
-FIT_THREADS = 16
+# Share of missing values per column that a training run accepts.
+MISSING_LIMIT = 0.1
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,15 +63,17 @@ def stratified_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 def rebalanced_folds(folded: DataFrame, n_folds: int = N_FOLDS) -> dict[int, DataFrame]:
     """SMOTE-Tomek of the training part of every fold, checkpointed once each.
 
-    The folds are independent, so their resampling jobs run concurrently.
+    Key -1 holds all training rows, rebalanced for the final fits. The tables are
+    independent, so their resampling jobs run concurrently.
     """
     def build(k: int):
         part = folded.where(F.col("fold") != k).select("row_id", *FEATURES, LABEL)
         return lambda: cut_lineage(R.smote_tomek(part))
-    return dict(zip(range(n_folds), _fit_all([build(k) for k in range(n_folds)], n_folds)))
+    keys = [-1, *range(n_folds)]
+    return dict(zip(keys, _run_all([build(k) for k in keys], len(keys))))
 
 
-def _fit_all(jobs, threads: int = FIT_THREADS):
+def _run_all(jobs, threads: int):
     with ThreadPoolExecutor(max_workers=threads) as pool:
         return list(pool.map(lambda job: job(), jobs))
 
@@ -83,21 +86,11 @@ def _fold_f1(scored: DataFrame, keys: list[str]) -> DataFrame:
 def cross_validate_specs(specs: dict[str, C.ModelSpec], folded: DataFrame,
                          rebalanced: dict[int, DataFrame]) -> DataFrame:
     """(key, fold, f1): each spec fitted on the other folds, scored on its fold."""
-    sizes = {k: df.count() for k, df in rebalanced.items()}
-    jobs = []
-    for key, spec in specs.items():
-        for k, data in rebalanced.items():
-            def job(spec=spec, data=data, k=k, key=key):
-                model = C.fit(spec, data, sizes[k])
-                held = folded.where(F.col("fold") == k)
-                return C.predict(model, held, [F.lit(key).alias("key"), F.lit(k).alias("fold"),
-                                               F.col(LABEL).alias("label")])
-            jobs.append(job)
-    preds = _fit_all(jobs)
-    scored = preds[0]
-    for p in preds[1:]:
-        scored = scored.unionByName(p)
-    return _fold_f1(scored, ["key", "fold"])
+    fits = {f"{key}@{k}": (spec.name, spec.settings(), k) for key, spec in specs.items() for k in rebalanced}
+    models = fit_all(fits, rebalanced)
+    scored = [score_all({key: models[f"{key}@{k}"] for key in specs}, folded.where(F.col("fold") == k), ["fold", LABEL])
+              for k in rebalanced]
+    return _fold_f1(reduce(DataFrame.union, scored).withColumnRenamed(LABEL, "label"), ["key", "fold"])
 
 
 def cv_summary(fold_f1: DataFrame) -> DataFrame:
@@ -140,6 +133,7 @@ class Trainer:
     def fold_tables(self) -> dict[int, DataFrame]:
         if self._rebalanced_folds is None:
             self._rebalanced_folds = rebalanced_folds(self.folded)
+            self._rebalanced_train = self._rebalanced_folds.pop(-1)
         return self._rebalanced_folds
 
     @property
@@ -149,24 +143,13 @@ class Trainer:
                 R.smote_tomek(self.train.select("row_id", *FEATURES, LABEL)))
         return self._rebalanced_train
 
-    def fit_final(self, specs: dict[str, C.ModelSpec]) -> dict:
-        data = self.rebalanced
-        n = data.count()
-        names = list(specs)
-        models = _fit_all([lambda s=specs[m]: C.fit(s, data, n) for m in names])
-        return dict(zip(names, models))
-
-    def score(self, models: dict) -> DataFrame:
-        parts = []
-        for name, model in models.items():
-            for dataset, rows in (("train", self.train), ("test", self.test)):
-                parts.append(C.predict(model, rows, [
-                    F.lit(name).alias("model"), F.lit(dataset).alias("dataset"),
-                    "row_id", F.col(LABEL).alias("label")]))
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        return scored
+    def fit_final(self, specs: dict[str, C.ModelSpec]) -> dict[str, FittedModel]:
+        return fit_all({name: (spec.name, spec.settings(), 0) for name, spec in specs.items()}, {0: self.rebalanced})
+
+    def score(self, models: dict[str, FittedModel]) -> DataFrame:
+        """Scores of all original rows, with their split as ``dataset``."""
+        scored = score_all(models, self.features, ["split", "row_id", LABEL])
+        return scored.toDF("dataset", "row_id", "label", "model", "score")
 
     def report(self, specs: dict[str, C.ModelSpec], training_type: str,
                cv: DataFrame) -> DataFrame:
@@ -181,8 +164,11 @@ class Trainer:
 
     def _save(self, models: dict, scored: DataFrame, report: DataFrame, training_type: str):
         base = f"{self.out_dir}/{training_type.lower()}"
-        for name, model in models.items():
-            model.write().overwrite().save(f"{base}/models/{name}")
+        node_table(self.spark, models).write.mode("overwrite").parquet(f"{base}/tree_nodes")
+        linear = [(name, feature, float(weight)) for name, model in models.items() if model.kind == "linear"
+                  for feature, weight in zip([*FEATURES, "(intercept)"], model.weights)]
+        self.spark.createDataFrame(linear, "model string, feature string, weight double").write.mode(
+            "overwrite").parquet(f"{base}/model_weights")
         scored.where(F.col("dataset") == "test").write.mode("overwrite") \
             .partitionBy("model").parquet(f"{base}/test_probabilities")
         runs = report.select(F.concat(F.lit(training_type + "-"), F.col("model")).alias("run_name"),
@@ -260,8 +246,7 @@ def stratified_folds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = train_rows(labelled_features(spark, tables_dir))
-    model = C.fit(C.ModelSpec("LogisticRegression"), train)
-    lr = model.stages[-1]
+    lr = C.fit_logistic(train)
     rows = [(f, float(w)) for f, w in zip(FEATURES, lr.coefficients.toArray())]
     rows.append(("(intercept)", float(lr.intercept)))
     return spark.createDataFrame(rows, "feature string, coefficient double")
@@ -270,7 +255,7 @@ def logistic_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _single_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     trainer = Trainer(spark, tables_dir)
     model = trainer.fit_final({name: C.ModelSpec(name)})[name]
-    return C.predict(model, trainer.test, ["row_id"]).withColumnRenamed("score", "probability")
+    return score_all({name: model}, trainer.test, ["row_id"]).select("row_id", F.col("score").alias("probability"))
 
 
 def decision_tree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,17 +335,19 @@ def mark_best(report: DataFrame) -> DataFrame:
     return report.withColumn("is_best", F.struct("training_type", "model") == best)
 
 
-def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 missing_limit: float = MISSING_LIMIT) -> DataFrame:
     """The whole training job, from the customer file to the published winner.
 
     Ingest and split, stop unless the validation gate passes, fit the
     preprocessor, train and evaluate the baseline models, search and refit
     tuned models, and mark the best row by test F1. With ``out_dir`` every
-    stage writes its tables, models and reports there.
+    stage writes its tables, models and reports there. Missing values are
+    imputed later, so the gate lets a share of ``missing_limit`` per column pass.
     """
     from attrition.plans.validate import validate_split
     validate_split(spark, tables_dir, f"{out_dir}/validation" if out_dir else None,
-                   stop_on_failure=True)
+                   stop_on_failure=True, missing_limit=missing_limit)
     trainer = Trainer(spark, tables_dir, out_dir)
     report = mark_best(combined_report(train_baseline_models(trainer),
                                        train_tuned_models(trainer)))

@@ -45,14 +45,14 @@ def validation_checks(ingested: DataFrame, threshold: float = drift.DRIFT_THRESH
 
 
 def validate_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   stop_on_failure: bool = False) -> DataFrame:
+                   stop_on_failure: bool = False, missing_limit: float = MISSING_RATIO_LIMIT) -> DataFrame:
     """Run the gate; with ``out_dir`` route both splits to valid/ or invalid/.
 
     The drift report and the status rows are written next to them. With
     ``stop_on_failure`` a failed gate raises, naming every failed check.
     """
     ingested = ingest_customer_file(spark, tables_dir)
-    checks, report = validation_checks(ingested)
+    checks, report = validation_checks(ingested, limit=missing_limit)
     gate = checks.where(F.col("check") == "gate").first()
     if out_dir:
         base = out_dir.rstrip("/")

@@ -89,3 +89,20 @@ def test_report_family(spark, medium_dir):
     for run_id, r in concl.items():
         assert (r.issues == 0) == r.conclusion.startswith("✅")
         assert names[run_id].model_name in r.conclusion
+
+
+def test_decile_edges_are_exact(spark):
+    """Edges at whole ranks and between tied scores, against exact fractions."""
+    from fractions import Fraction
+
+    from attrition.operators import metrics as M
+    scores = sorted([round(0.0001 * (i * 37 % 3000), 4) for i in range(300)] + [0.0304] * 41)
+    df = spark.createDataFrame([(1, s) for s in scores], "run int, score double")
+    got = {r.score: r.decile for r in M.assign_deciles(df, M.quantile_edges(df, ["run"]), ["run"]).collect()}
+    edges = []
+    for i in range(11):
+        rank, rest = divmod(i * (len(scores) - 1), 10)
+        low, high = Fraction(scores[rank]), Fraction(scores[min(rank + 1, len(scores) - 1)])
+        edges.append(low + (high - low) * Fraction(rest, 10))
+    edges = sorted(set(edges))
+    assert got == {s: sum(e < Fraction(s) for e in edges[1:]) for s in scores}

@@ -36,7 +36,7 @@ def _brute(rows, k):
 
 def test_exact_neighbours_equal_brute_force(spark):
     df, rows = _points(spark)
-    got = N.nearest_neighbours(df, FEATS, 5, slab_points=150).collect()
+    got = N.nearest_neighbours(df, FEATS, 5, cell_points=150).collect()
     want = _brute(rows, 5)
     by = {}
     for r in got:
@@ -47,9 +47,28 @@ def test_exact_neighbours_equal_brute_force(spark):
     assert set(by) == set(want)
 
 
+def test_many_columns_and_cells(spark):
+    """Thirteen features, some with few values, in more than twenty cells."""
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.integers(0, 2, (2600, 6)), rng.integers(0, 4, (2600, 2)) * 1.7, rng.normal(size=(2600, 5))])
+    names = [f"f{i}" for i in range(13)]
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)],
+                               "row_id long, " + ", ".join(f"{n} double" for n in names)).repartition(4)
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    np.fill_diagonal(distance, np.inf)
+    nearest = np.sort(distance, 1)[:, :5]
+    for exact in (True, False):
+        got = N.nearest_neighbours(df, names, 5, exact=exact, cell_points=100).toPandas()
+        assert len(got) == 5 * len(x)
+        right = got.distance.to_numpy() <= nearest[got.row_id, 4] + 1e-9
+        assert right.all() if exact else right.mean() >= 0.9
+    cells = N._cell_of(x, N._cut_cells(x, 26))
+    assert np.bincount(cells).max() <= 100
+
+
 def test_approx_recall(spark):
     df, rows = _points(spark, n=1500, seed=4)
-    got = N.nearest_neighbours(df, FEATS, 5, exact=False, slab_points=200).collect()
+    got = N.nearest_neighbours(df, FEATS, 5, exact=False, cell_points=200).collect()
     want = _brute(rows, 5)
     hits = total = 0
     for r in got:

@@ -84,3 +84,19 @@ def test_combined_report_marks_the_best_f1(spark):
     by = {(r.training_type, r.model): r for r in rows}
     assert len(rows) == 3 and by[("Baseline", "B")].is_best
     assert sum(r.is_best for r in rows) == 1 and by[("Baseline", "A")].best_params is None
+
+
+def test_boosting_settings_and_repeatability():
+    from attrition.operators import fits
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 4))
+    y = (x[:, 0] * x[:, 1] + 0.05 * rng.normal(size=3000) > 0).astype(float)
+    base = {"n_estimators": 40, "max_depth": 4, "learning_rate": 0.3}
+    model = fits.fit_model("XGBoost", base, x[:2000], y[:2000])
+    assert ((model.score(x[2000:]) > 0.5) == y[2000:]).mean() > 0.85
+    assert (fits.fit_model("XGBoost", base, x[:2000], y[:2000]).score(x) == model.score(x)).all()
+    nodes = [sum(len(t["feature"]) for t in fits.fit_model("XGBoost", base | more, x, y).trees)
+             for more in ({}, {"gamma": 2.0}, {"min_child_weight": 30}, {"reg_alpha": 20.0})]
+    assert all(n < nodes[0] for n in nodes[1:])
+    tree = fits.fit_model("DecisionTree", {"max_depth": None}, x, y)
+    assert ((tree.score(x) > 0.5) == y).mean() > 0.97
