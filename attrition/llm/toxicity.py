@@ -235,7 +235,7 @@ def _fit_words(landmarks: list[str], toxic: list[str], plain: list[str]) -> Toxi
     """Support vector machine over the words' Nyström features."""
     codes, marks = _codes([w[:FRAME] for w in toxic + plain]), _codes(landmarks)
     norms = np.sqrt(subsequence_kernel(marks, marks))
-    similar = np.concatenate([subsequence_kernel(codes[i:i + 1024, None], marks[None]) for i in range(0, len(codes), 1024)])
+    similar = np.concatenate([subsequence_kernel(codes[i:i + 128, None], marks[None]) for i in range(0, len(codes), 128)])
     similar = similar / (np.sqrt(subsequence_kernel(codes, codes))[:, None] * norms)
     among = subsequence_kernel(marks[:, None], marks[None]) / np.outer(norms, norms)
     values, vectors = np.linalg.eigh(among.astype(float))
