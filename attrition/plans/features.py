@@ -112,8 +112,8 @@ def fixed_size_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_ks(df: DataFrame) -> DataFrame:
     train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
-    stats = drift.ks_two_sample(train, test, DRIFT_COLUMNS)
-    return drift.with_all_columns(stats, train, DRIFT_COLUMNS)
+    present = [c for c in DRIFT_COLUMNS if c in df.columns]
+    return drift.with_all_columns(drift.ks_two_sample(train, test, present), train, present)
 
 
 def ks_two_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:

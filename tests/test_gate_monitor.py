@@ -40,3 +40,14 @@ def test_report_tables(spark, small_dir, out_dir):
     assert parts["comparison"].written and parts["comparison"].rows > 0
     for name, r in parts.items():
         assert os.path.isdir(os.path.join(out_dir, name)) == r.written
+
+
+def test_gate_names_missing_and_extra_columns(spark, small_dir):
+    from attrition.plans.customers import ingest_customer_file
+    from attrition.plans.validate import validation_checks
+    changed = ingest_customer_file(spark, small_dir).drop("tenure").selectExpr("*", "1 AS added", "2 AS more")
+    checks = {(r.check, r.split): r for r in validation_checks(changed, limit=0.1)[0].collect()}
+    for part in ("train", "test"):
+        assert not checks["required_columns", part].passed and checks["required_columns", part].detail == "tenure"
+        assert not checks["column_count", part].passed and checks["missing_ratio", part].passed
+    assert not checks["gate", "both"].passed
