@@ -38,7 +38,3 @@ def category_or_code(text: Column, column: str) -> Column:
     """
     code = F.when(text.rlike(r"^[0-9]+(\.0+)?$"), text.try_cast("double").try_cast("int"))
     return F.coalesce(decode_code(code, column), text)
-
-
-def category_names(column: str) -> list[str]:
-    return list(CATEGORY_VALUES[column])

@@ -23,8 +23,10 @@ from attrition.operators import neighbours as N
 from attrition.operators import resample as R
 from attrition.operators.ranking import running_totals
 from attrition.plans import evaluation as E
-from attrition.plans.features import transform_features
+from attrition.plans.customers import ingest_customer_file, split_customers
+from attrition.plans.features import transform_features, transform_split
 from attrition.session import cut_lineage
+from attrition.sources.customer_file import contract_frame, drop_identifiers
 
 N_FOLDS = 5
 # Share of missing values per column that a training run accepts.
@@ -113,10 +115,18 @@ def _metric_report(scored: DataFrame, training_type: str) -> DataFrame:
 class Trainer:
     """Holds the prepared tables of one training run."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, out_dir: str | None = None,
+                 customers: DataFrame | None = None):
+        """Train on the customer table of ``tables_dir``, or on ``customers`` in its form."""
         self.spark = spark
         self.out_dir = out_dir.rstrip("/") if out_dir else None
-        self.features = labelled_features(spark, tables_dir)
+        self.customers = ingest_customer_file(spark, tables_dir) if customers is None else \
+            split_customers(contract_frame(drop_identifiers(customers)))
+        features, self.preprocessor = transform_split(self.customers)
+        self.features = cut_lineage(features.where(F.col(LABEL).isNotNull()))
+        # Final models and tuned settings by (training type, model name).
+        self.models: dict[tuple[str, str], FittedModel] = {}
+        self.params: dict[tuple[str, str], dict] = {}
         self.train = train_rows(self.features)
         self.test = test_rows(self.features)
         self._folded = None
@@ -143,8 +153,10 @@ class Trainer:
                 R.smote_tomek(self.train.select("row_id", *FEATURES, LABEL)))
         return self._rebalanced_train
 
-    def fit_final(self, specs: dict[str, C.ModelSpec]) -> dict[str, FittedModel]:
-        return fit_all({name: (spec.name, spec.settings(), 0) for name, spec in specs.items()}, {0: self.rebalanced})
+    def fit_final(self, specs: dict[str, C.ModelSpec], training_type: str = "Baseline") -> dict[str, FittedModel]:
+        models = fit_all({name: (spec.name, spec.settings(), 0) for name, spec in specs.items()}, {0: self.rebalanced})
+        self.models |= {(training_type, name): model for name, model in models.items()}
+        return models
 
     def score(self, models: dict[str, FittedModel]) -> DataFrame:
         """Scores of all original rows, with their split as ``dataset``."""
@@ -153,7 +165,7 @@ class Trainer:
 
     def report(self, specs: dict[str, C.ModelSpec], training_type: str,
                cv: DataFrame) -> DataFrame:
-        models = self.fit_final(specs)
+        models = self.fit_final(specs, training_type)
         scored = self.score(models).persist()
         report = _metric_report(scored, training_type)
         cv = cv.withColumnRenamed("key", "model")
@@ -223,10 +235,16 @@ def random_search(trainer: Trainer, names: list[str] = C.MODEL_NAMES) -> DataFra
         out, "model string, params string, mean_f1 double, std_f1 double, chosen boolean, draw int")
 
 
+def tuned_specs(search: DataFrame) -> tuple[dict[str, C.ModelSpec], dict[str, dict]]:
+    """The winning settings of a search, per model."""
+    settings = {r.model: json.loads(r.params) for r in search.where(F.col("chosen")).collect()}
+    return {name: C.ModelSpec(name, params) for name, params in settings.items()}, settings
+
+
 def train_tuned_models(trainer: Trainer, search: DataFrame | None = None) -> DataFrame:
     search = search if search is not None else random_search(trainer)
-    chosen = search.where(F.col("chosen")).collect()
-    specs = {r.model: C.ModelSpec(r.model, json.loads(r.params)) for r in chosen}
+    specs, settings = tuned_specs(search)
+    trainer.params |= {("Tuned", name): params for name, params in settings.items()}
     cv = search.where(F.col("chosen")).select(
         F.col("model").alias("key"), F.col("mean_f1").alias("cv_mean"),
         F.col("std_f1").alias("cv_std"))

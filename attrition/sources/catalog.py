@@ -93,11 +93,11 @@ def build_trees(rows, features: list[str] = FEATURES) -> TreeArrays:
                         np.array(thr), np.array(left, dtype=np.int64),
                         np.array(right, dtype=np.int64), np.array(value), np.array(cover),
                         np.array(gain), 0)
-    arrays.depth = _depth(arrays)
+    arrays.depth = tree_depth(arrays)
     return arrays
 
 
-def _depth(t: TreeArrays) -> int:
+def tree_depth(t: TreeArrays) -> int:
     depth = 0
     frontier = t.roots.copy()
     while True:

@@ -8,7 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -4,13 +4,17 @@ Requests arrive as files. Every micro-batch is handled by ``foreachBatch``:
 
 1. the earliest row of each request id in the batch is kept (retries and
    redeliveries repeat a request later);
-2. request ids already handled by an earlier batch are dropped;
+2. requests that an earlier batch handled are dropped, unless this copy was
+   received before the one handled: then it replaces that one;
 3. payloads are coerced; rejected requests go to a quarantine table with
    their reason;
 4. accepted requests are scored with the serving model and written to the
    scored table and the prediction log;
 5. the daily risk summary is recomputed for the days the batch touched.
 
+Replaced rows are listed in a table of their own and left out when an output is
+read, so the result does not depend on the order in which files arrive.
+
 Each output is partitioned by the batch id and written with dynamic partition
 overwrite, so a batch replayed after a restart replaces its own files and
 nothing is counted twice. The streaming checkpoint records which files were
@@ -122,15 +126,33 @@ class RequestScoringStream:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.paths.table(name)))
 
+    def _current(self, name: str, received: str = "received_at", days: list | None = None) -> DataFrame:
+        """Rows of an output that no earlier copy of their request has replaced."""
+        rows, replaced = self.spark.read.parquet(self.paths.table(name)), self._read("replaced")
+        if days is not None:
+            rows = rows.where(F.col("day").isin(days))
+            replaced = replaced and replaced.where(F.col("day").isin(days))
+        if replaced is None:
+            return rows
+        gone = replaced.select("request_id", F.col("received_at").alias(received))
+        return rows.join(gone, ["request_id", received], "left_anti")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         firsts = earliest_per_request(batch)
         seen = self._read("seen")
-        if seen is not None:
-            earlier = seen.where(F.col("batch_id") < F.lit(batch_id)).select("request_id")
-            firsts = firsts.join(earlier, "request_id", "left_anti")
+        if seen is None:
+            firsts = firsts.withColumn("handled_at", F.lit(None).cast("timestamp"))
+        else:
+            handled = seen.where(F.col("batch_id") < F.lit(batch_id)).groupBy("request_id").agg(
+                F.min("received_at").alias("handled_at"))
+            firsts = firsts.join(handled, "request_id", "left").where(
+                F.col("handled_at").isNull() | (F.col("received_at") < F.col("handled_at")))
         firsts = firsts.persist()
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        self._write(firsts.select("request_id", tag), "seen", ["batch_id"])
+        self._write(firsts.select("request_id", "received_at", tag), "seen", ["batch_id"])
+        replaced = firsts.where(F.col("handled_at").isNotNull()).select(
+            "request_id", F.col("handled_at").alias("received_at"), F.to_date("handled_at").alias("day"), tag)
+        self._write(replaced, "replaced", ["day", "batch_id"])
         records = R.coerce_records(firsts, keep=["customer_id"]).persist()
         self._write(records.where(~F.col("accepted")).select(
             "request_id", "received_at", "reason", tag), "quarantine", ["batch_id"])
@@ -140,12 +162,12 @@ class RequestScoringStream:
                     "scored", ["day", "batch_id"])
         self._write(log_entries(scored).withColumn("batch_id", tag), "prediction_log",
                     ["log_date", "batch_id"])
-        days = [r.day for r in scored.select(F.to_date("received_at").alias("day"))
-                .distinct().collect()]
-        if days:
-            all_scored = self.spark.read.parquet(self.paths.table("scored")).where(
-                F.col("day").isin(days))
-            summary = daily_summary(all_scored)
+        touched = scored.select(F.to_date("received_at").alias("day")).union(replaced.select("day")).distinct()
+        days = [r.day for r in touched.collect()]
+        if days and self._read("scored") is not None:
+            # A day that lost its last request keeps an empty row, which replaces its old summary.
+            summary = self.spark.createDataFrame([(d,) for d in days], "day date").join(
+                daily_summary(self._current("scored", days=days)), "day", "left")
             self._write(summary, "daily_summary", ["day"])
         for df in (firsts, records, scored):
             df.unpersist()
@@ -160,16 +182,16 @@ class RequestScoringStream:
         return handle
 
     def scored(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.table("scored"))
+        return self._current("scored")
 
     def prediction_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.table("prediction_log"))
+        return self._current("prediction_log", "logged_at")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.table("quarantine"))
+        return self._current("quarantine")
 
     def summary(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.table("daily_summary"))
+        return self.spark.read.parquet(self.paths.table("daily_summary")).where(F.col("requests") > 0)
 
 
 def request_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -182,11 +204,11 @@ def request_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(os.path.join(folder, pattern))
 
 
-def run_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None
-                       ) -> RequestScoringStream:
-    """Stream the request table of ``tables_dir`` through the scoring job once."""
+def run_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       kind: type[RequestScoringStream] = RequestScoringStream) -> RequestScoringStream:
+    """Stream the request table of ``tables_dir`` through a scoring job once."""
     model = serving_model(load_catalog(spark, tables_dir))
-    job = RequestScoringStream(spark, model, out_dir or scratch_path(spark, "request-stream"))
+    job = kind(spark, model, out_dir or scratch_path(spark, "request-stream"))
     source = request_source(spark, tables_dir, "score_request[s].parquet")
     job.run(source)
     return job

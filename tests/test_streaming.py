@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from attrition.sources.catalog import load_catalog, serving_model
 from attrition.streaming import requests as S
+from attrition.streaming.escalations import COLUMNS, EscalationStream, escalations
 
 
 def _rows(df, cols):
@@ -53,3 +54,33 @@ def test_stream_job_on_table(spark, small_dir):
     for r in out.limit(100).collect():
         tier = "High" if r.churn_probability >= 70 else "Medium" if r.churn_probability >= 40 else "Low"
         assert r.risk_tier == tier
+
+
+def test_retries_that_arrive_before_their_originals(spark, small_dir, out_dir):
+    table = spark.read.parquet(f"{small_dir}/score_requests.parquet").where("request_id % 4 = 0").cache()
+    # Retries made up for the test: each request is sent again two days later, and that copy arrives first.
+    later = table.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 2 DAYS"))
+    both = later.union(table)
+    inbox = os.path.join(out_dir, "inbox")
+    model = serving_model(load_catalog(spark, small_dir))
+    job = EscalationStream(spark, model, os.path.join(out_dir, "out"))
+    for part in (later, table.where("request_id % 8 = 0"), table.where("request_id % 8 = 4")):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        job.run(S.request_source(spark, inbox))
+    want = S.score_request_table(both, model).cache()
+    assert _rows(job.scored(), S.SCORED_COLUMNS) == _rows(want, S.SCORED_COLUMNS)
+    log = ["request_id", "logged_at", "log_date", "entry"]
+    assert _rows(job.prediction_log(), log) == _rows(S.log_entries(want), log)
+    days = ["day", "risk_tier", "requests", "predicted_leavers"]
+    assert _rows(job.summary(), days) == _rows(S.daily_summary(want), days)
+    assert _rows(job.alerts(), COLUMNS) == _rows(escalations(want), COLUMNS)
+
+
+def test_escalations(spark):
+    # Scores made up for the test; customer 2 falls, customer 3 has one request, one has no customer.
+    rows = [(1, 1, 10, "Low", 5.0), (2, 1, 30, "High", 80.0), (3, 1, 20, "Medium", 50.0), (4, 2, 10, "High", 75.0),
+            (5, 2, 11, "Low", 1.0), (6, 3, 10, "High", 90.0), (7, None, 10, "Low", 1.0), (8, None, 11, "High", 90.0),
+            (9, 1, 30, "High", 81.0)]
+    scored = spark.createDataFrame(rows, "request_id long, customer_id long, t long, risk_tier string, churn_probability double")
+    got = escalations(scored.withColumn("received_at", F.timestamp_seconds("t")))
+    assert _rows(got, ["request_id", "previous_request_id", "previous_tier"]) == [(2, 3, "Medium"), (3, 1, "Low")]
