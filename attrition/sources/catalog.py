@@ -68,7 +68,11 @@ def _check(df, limit: int, what: str) -> None:
 
 
 def build_trees(rows, features: list[str] = FEATURES) -> TreeArrays:
-    """Flatten node rows (tree_id, node_id, feature, split_value, children, leaf_value, cover)."""
+    """Flatten node rows (tree_id, node_id, feature, split_value, children, leaf_value, cover).
+
+    Where a split value, a child or a leaf's value is missing, the walk ends
+    without a value (NaN), and the row has no probability.
+    """
     index = {name: i for i, name in enumerate(features)}
     by_tree: dict[int, list] = {}
     for r in rows:
@@ -80,15 +84,20 @@ def build_trees(rows, features: list[str] = FEATURES) -> TreeArrays:
         position = {r["node_id"]: offset + i for i, r in enumerate(nodes)}
         roots.append(position[0])
         for r in nodes:
-            is_leaf = r["feature"] is None or r["left_child"] is None
+            is_leaf = r["feature"] is None or r["split_value"] is None
             feat.append(-1 if is_leaf else index[r["feature"]])
             thr.append(0.0 if is_leaf else float(r["split_value"]))
-            left.append(position[r["node_id"]] if is_leaf else position[r["left_child"]])
-            right.append(position[r["node_id"]] if is_leaf else position[r["right_child"]])
-            value.append(float(r["leaf_value"]) if r["leaf_value"] is not None else 0.0)
+            dead_end = offset + len(nodes)
+            left.append(position[r["node_id"]] if is_leaf else position.get(r["left_child"], dead_end))
+            right.append(position[r["node_id"]] if is_leaf else position.get(r["right_child"], dead_end))
+            value.append(float(r["leaf_value"]) if r["leaf_value"] is not None else np.nan)
             cover.append(float(r["cover"]))
             gain.append(float(r["gain"]) if r["gain"] is not None else 0.0)
-        offset += len(nodes)
+        # The last node of a tree stands for every missing child.
+        for column, entry in zip((feat, thr, left, right, value, cover, gain),
+                                 (-1, 0.0, offset + len(nodes), offset + len(nodes), np.nan, 0.0, 0.0)):
+            column.append(entry)
+        offset += len(nodes) + 1
     arrays = TreeArrays(np.array(roots, dtype=np.int64), np.array(feat, dtype=np.int64),
                         np.array(thr), np.array(left, dtype=np.int64),
                         np.array(right, dtype=np.int64), np.array(value), np.array(cover),
