@@ -27,7 +27,9 @@ def _starts_earlier(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) ->
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` consecutive values."""
+    """Minimum of each ``width`` consecutive values; none if there are fewer."""
+    if len(values) < width:
+        return values[:0]
     out, have = values, 1
     while have < width:
         step = min(have, width - have)

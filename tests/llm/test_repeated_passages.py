@@ -49,3 +49,10 @@ def test_repeated_rows_do_not_remove_each_other(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").repartition(3)
     assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_passages(docs).collect()) == [(1, 0), (1, 0), (2, 50)]
+
+
+def test_short_documents_alone_in_their_partitions(spark):
+    rows = [(n, " ".join(f"doc{n}word{i}" for i in range(n))) for n in range(26)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs).collect()}
+    assert got == brute_force(rows, 20)
