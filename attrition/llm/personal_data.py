@@ -90,9 +90,9 @@ def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
                 .agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT))
     entities = mentions.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    everywhere = (texts.select(F.explode(words).alias("term")).filter(F.length("term") >= 4)
+    everywhere = (texts.select("text").distinct().select(F.explode(words).alias("term")).filter(F.length("term") >= 4)
                   .groupBy("term").agg(F.count("*").alias("with_term")))
-    total = found.select("text_key").count()
+    total = found.select("text_key").distinct().count()
     information = F.log(F.col("both") * total / (F.col("with_entity") * F.col("with_term")))
     telling = (together.join(entities, "entity").join(everywhere, "term")
                .withColumn("disclosure", information / F.log(F.lit(total + 1) / F.col("with_entity")))

@@ -63,6 +63,14 @@ def test_revealing_words_and_redaction(spark):
     assert all(safe[i].text == rows[i][1] and safe[i].spans == "keep" for i in range(5, 200)) and len(safe) == 200
 
 
+def test_copies_change_no_span(spark):
+    rows = [(i, f"{i} Zebulon writes from zeb@farm.example") for i in range(5)] + [(i, f"plain text {i}") for i in range(5, 300)]
+    copies = [(1000 + i, rows[0][1]) for i in range(200)]
+    once, often = ({r.doc_id: r.terms for r in pd.find_personal_data(spark.createDataFrame(r, "doc_id long, text string")).collect()}
+                   for r in (rows, rows + copies))
+    assert len(once[0]) == 3 and all(often[i] == once[i] for i in once) and often[1000] == once[0]
+
+
 def test_written_form(spark, medium_dir):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     for row in pd.personal_data_job(spark, medium_dir).collect():
