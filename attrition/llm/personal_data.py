@@ -1,4 +1,4 @@
-"""Personal data in texts, and the words beside it that give it away."""
+"""Personal data in texts, and the words of the same texts that give it away."""
 
 from __future__ import annotations
 
@@ -15,8 +15,7 @@ JOINT, DOT = "\u0001", "\u0002"
 LOCAL, HOST = r"[A-Za-z0-9._%+\x02-]", "[A-Za-z0-9-]"
 KINDS = ("email", "ip", "card", "phone")
 
-CONTEXT_CHARS = 48      # how far beside an entity words may give it away
-SUPPORT = 3             # different texts in which a word must stand beside the entity
+SUPPORT = 3             # different texts in which a word must stand together with the entity
 GENERALISE, REMOVE = 0.8, 0.95  # disclosure from which a word is replaced, or taken out
 SPAN = "struct<kind:string,start:int,end:int,text:string>"
 
@@ -59,20 +58,24 @@ def base_spans(text: Column) -> Column:
     return F.concat(email, ip, card, phone)
 
 
-def _neighbours(found: DataFrame) -> DataFrame:
-    """Words beside each entity: ``text_key``, ``entity``, ``term``, ``start``, ``end``.
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.split(text, r"[^\p{L}]+"), F.lower))
 
-    A word cut by the edge of the context does not count.
-    """
-    entity = found.select("text_key", "left", "right", "at", "end", "entity")
-    word = r"(?<!\p{L})\p{L}{4,}+"
-    left = F.filter(_spans("left", word, "term"), lambda s: (s["start"] > 0) | (F.col("at") <= CONTEXT_CHARS))
-    right = F.filter(_spans("right", word, "term"), lambda s: s["end"] < CONTEXT_CHARS)
-    sides = [entity.select("text_key", "entity", F.explode(side).alias("word"), offset.alias("offset"))
-             for side, offset in ((left, F.greatest(F.col("at") - CONTEXT_CHARS, F.lit(0))), (right, F.col("end")))]
-    return sides[0].union(sides[1]).select("text_key", "entity", F.lower("word.text").alias("term"),
-                                           (F.col("word.start") + F.col("offset")).alias("start"),
-                                           (F.col("word.end") + F.col("offset")).alias("end"))
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with a zero for every character of the spans, so that all else keeps its place."""
+
+    def cover(state: Column, span: Column) -> Column:
+        start = F.greatest(span["start"], state["at"])
+        parts = F.array(F.substring(text, state["at"] + 1, start - state["at"]), F.repeat(F.lit("0"), span["end"] - start))
+        after = F.struct(span["end"].alias("at"), F.concat(state["parts"], parts).alias("parts"))
+        return F.when(span["end"] > state["at"], after).otherwise(state)
+
+    bounds = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(bounds, nothing, cover, lambda s: F.concat(
+        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
 
 
 def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
@@ -80,32 +83,38 @@ def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
 
     The disclosure of a word is the share of an entity's information that the
     word carries: log(p(entity, word) / p(entity) p(word)) / -log p(entity), with
-    probabilities over all different texts. It is 1 for a word that stands
-    nowhere but beside the entity.
+    probabilities over all different texts. It is 1 for a word that stands in no
+    text without the entity. Such a word is marked wherever it stands in the
+    entity's texts, outside the base spans.
     """
-    mentions = found.select("text_key", F.explode("contexts").alias("c")).select(
-        "text_key", "c.entity", "c.left", "c.right", "c.at", "c.end").distinct()
-    near = cut_lineage(_neighbours(mentions))
-    together = (near.select("entity", "term", "text_key").distinct().groupBy("entity", "term")
-                .agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT))
-    entities = mentions.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    everywhere = (texts.select("text").distinct().select(F.explode(words).alias("term")).filter(F.length("term") >= 4)
+    private = found.filter("size(base) > 0").select("text_key", "private", "base").distinct()
+    mentions = private.select("text_key", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["text"])))).alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity")).filter(F.col("with_entity") >= SUPPORT)
+    company = (mentions.join(entities.select("entity"), "entity")
+               .join(private.select("text_key", _words(F.col("private")).alias("words")), "text_key")
+               .select("text_key", "entity", F.explode("words").alias("term")).filter("term <> ''"))
+    together = company.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT)
+    everywhere = (texts.select("text").distinct().select(F.explode(_words(F.col("text"))).alias("term"))
                   .groupBy("term").agg(F.count("*").alias("with_term")))
     total = found.select("text_key").distinct().count()
     information = F.log(F.col("both") * total / (F.col("with_entity") * F.col("with_term")))
-    telling = (together.join(entities, "entity").join(everywhere, "term")
-               .withColumn("disclosure", information / F.log(F.lit(total + 1) / F.col("with_entity")))
-               .filter(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"))
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", "disclosure")
-    return near.join(telling, ["entity", "term"]).groupBy("text_key").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    telling = cut_lineage(together.join(entities, "entity").join(everywhere, "term")
+                          .withColumn("disclosure", information / F.log(F.lit(total + 1) / F.col("with_entity")))
+                          .filter(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"))
+    marked = (company.join(telling, ["entity", "term"]).groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
+              .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("telling")))
+    spans = F.transform(_spans(_masked(F.col("private"), F.col("base")), r"\p{L}++", "term"), lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+        F.element_at("telling", F.lower(s["text"])).alias("disclosure")))
+    return private.join(marked, "text_key").select(
+        "text_key", F.filter(spans, lambda s: s["disclosure"].isNotNull()).alias("terms")).filter("size(terms) > 0")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of personal data in every text: ``doc_id``, ``text_key``, ``base`` and ``terms``.
 
     ``base`` has the valid e-mail and IP addresses, card and phone numbers.
-    ``terms`` has the words beside them that reveal them, judged by their
+    ``terms`` has the words of the same text that reveal them, judged by their
     company in all texts; texts without base spans have none. Bounds are code
     points, ends exclusive. Equal texts count once and get equal spans.
 
@@ -113,14 +122,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     all returned; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    context = F.transform("base", lambda s: F.struct(
-        F.lower(s["text"]).alias("entity"), s["start"].alias("at"), s["end"].alias("end"),
-        F.substring("text", F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("left"),
-        F.substring("text", s["end"] + 1, F.lit(CONTEXT_CHARS)).alias("right")))
     found = cut_lineage(texts.withColumn("base", base_spans(F.col("text"))).select(
-        "doc_id", F.xxhash64("text").alias("text_key"), "base", context.alias("contexts")))
+        "doc_id", F.xxhash64("text").alias("text_key"), "base", F.when(F.size("base") > 0, F.col("text")).alias("private")))
     terms = disclosing_terms(texts, found)
-    return found.drop("contexts").join(terms, "text_key", "left")
+    return found.drop("private").join(terms, "text_key", "left")
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -71,6 +71,17 @@ def test_copies_change_no_span(spark):
     assert len(once[0]) == 3 and all(often[i] == once[i] for i in once) and often[1000] == once[0]
 
 
+def test_words_far_from_the_entity_and_short_names(spark):
+    far = " ".join(["plain"] * 30)
+    rows = [(i, f"Dear Kim, {far} {i} mail kim@farm.example {far} yours, Zebulon and KIM") for i in range(5)]
+    rows += [(i, f"dear plain mail yours and {i}") for i in range(5, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.terms for r in pd.find_personal_data(docs).collect()}
+    assert all([rows[i][1][s.start:s.end] for s in found[i]] == ["Kim", "Zebulon", "KIM"] for i in range(5))
+    safe = {r.doc_id: r.text for r in pd.redact(docs).collect()}
+    assert "kim" not in safe[0].lower() and "Zebulon" not in safe[0] and "mail [email] plain" in safe[0]
+
+
 def test_written_form(spark, medium_dir):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     for row in pd.personal_data_job(spark, medium_dir).collect():
