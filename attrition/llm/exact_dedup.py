@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.session import number_rows
 from attrition.sources.tables import read_table
 
 SALTS = 16
@@ -50,9 +51,14 @@ def group_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = group_exact_copies(docs, id_col, text_col).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
+    """One row of each group of equal texts, with all its columns.
+
+    Rows are told apart even without an id or under the same one.
+    """
+    rows = number_rows(docs)
+    place = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), "_row")
+    groups = group_exact_copies(rows.select(place.alias("_place"), F.col(text_col).alias("text")), "_place")
+    return rows.join(groups.filter("kept").select("doc_id._row"), "_row", "left_semi").select(docs.columns)
 
 
 def exact_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from attrition.llm.components import connected_components
 from attrition.llm.encoding import text_slices
 from attrition.llm.words import UNNAMED, hash_runs, hash_words, mix
-from attrition.session import cut_lineage
+from attrition.session import cut_lineage, number_rows
 from attrition.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -49,18 +49,23 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """Per document: size and digest of its shingle set, and the set's signature."""
+    """Per document: size and digest of its shingle set, and the set's signature.
+
+    ``docs`` has ``key`` (``doc_id`` and ``text_key``) and ``text``.
+    """
+    key = "struct<doc_id:long,text_key:long>"
 
     def run(batches):
         for keys, texts in text_slices(batches):
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(keys, pa.struct([("doc_id", pa.int64()), ("text_key", pa.int64())])), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
-            ], ["doc_id", "n_shingles", "set_key", "signature"])
+            ], ["key", "n_shingles", "set_key", "signature"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return (docs.mapInArrow(run, f"key {key}, n_shingles long, set_key binary, signature binary")
+            .select("key.*", "n_shingles", "set_key", "signature"))
 
 
 def _region(depth: int) -> Column:
@@ -210,26 +215,31 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str
     confirmed on full sets first, then all that may join the groups so found.
 
     Ids are integers; a null id counts as the largest. Texts without words, null
-    ones too, are groups of their own. Rows repeated under one id share its
-    group. An empty table gives no rows.
+    ones too, are groups of their own. Rows without an id or under the same one
+    are compared each by its own text. An empty table gives no rows.
     """
-    keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(UNNAMED)).alias("doc_id"),
-                        F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    keyed = docs.select(F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(UNNAMED)).alias("doc_id"),
+                                 F.xxhash64(text).alias("text_key")).alias("key"), text.alias("text"))
     sketches = cut_lineage(_sketch(keyed))
+    # The hash of one of its texts stands for a set: ids may be missing or repeated.
     sets = cut_lineage(sketches.filter("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+        F.min("text_key").alias("rep"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature")))
     neighbours = cut_lineage(_neighbours(sets))
     pairs = cut_lineage(_candidates(neighbours, sets, similarity))
     # Whatever may be linked has a strongest link, so these texts do for both rounds.
-    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    texts = cut_lineage(keyed.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("text_key")
+    texts = cut_lineage(keyed.select("key.text_key", "text").join(involved, "text_key", "left_semi").dropDuplicates(["text_key"]))
     links = cut_lineage(_confirmed(pairs, texts, similarity))
     roots = connected_components(links)
     bridges = cut_lineage(_confirmed(_candidates(neighbours, sets, similarity, roots), texts, similarity))
     if not bridges.isEmpty():
         roots = connected_components(roots.union(bridges))
     groups = sets.join(roots, sets["rep"] == roots["node"], "left").select(
-        "set_key", F.coalesce("root", "rep").alias("component_id"))
+        "set_key", "least_id", F.coalesce("root", "rep").alias("root"))
+    smallest = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    groups = groups.join(smallest, "root").select("set_key", "component_id")
     named = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
     return named.select(F.nullif("doc_id", F.lit(UNNAMED)).alias("doc_id"), "n_shingles",
@@ -238,9 +248,16 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    kept = group_near_duplicates(docs, similarity, id_col, text_col).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
+    """One row of each group of near-duplicates, with all its columns: that with the smallest id.
+
+    Rows are told apart even without an id or under the same one.
+    """
+    rows = number_rows(docs)
+    groups = group_near_duplicates(rows, similarity, "_row", text_col).select(F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.isnull("id").alias("unnamed"), "id", "_row")
+    kept = (groups.join(rows.select("_row", F.col(id_col).alias("id")), "_row")
+            .groupBy("component_id").agg(F.min(place).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

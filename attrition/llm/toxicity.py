@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -213,19 +214,28 @@ def _insult_strings(words: DataFrame) -> list[str]:
     return chosen[:INSULTS]
 
 
+def _text_margins(model: ToxicityModel) -> Callable[[list[str]], list[float]]:
+    """Gives the decision value of each text's most toxic word, and remembers words."""
+    known = {}
+
+    def judge(texts: list[str]) -> list[float]:
+        cut = [set(words_of(t)) for t in texts]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = list(set().union(*cut).difference(known))
+        known.update(zip(new, model.margins(new).tolist()))
+        return [max(map(known.__getitem__, words), default=NO_WORDS) for words in cut]
+
+    return judge
+
+
 def _document_margins(docs: DataFrame, model: ToxicityModel, key: str) -> DataFrame:
     """``key`` and ``margin``: the decision value of each text's most toxic word."""
 
     def run(batches):
-        known = {}
+        judge = _text_margins(model)
         for keys, texts in text_slices(batches):
-            cut = [set(words_of(t)) for t in texts]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = list(set().union(*cut).difference(known))
-            known.update(zip(new, model.margins(new).tolist()))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, key_type), pa.array(
-                [max(map(known.__getitem__, words), default=NO_WORDS) for words in cut], pa.float64())], [key, "margin"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, key_type), pa.array(judge(texts), pa.float64())], [key, "margin"])
 
     key_type = to_arrow_type(docs.schema[key].dataType)
     return docs.select(key, "text").mapInArrow(run, T.StructType([docs.schema[key], T.StructField("margin", T.DoubleType())]))
@@ -290,10 +300,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    model = train_toxicity_model(docs, labels)
-    toxic = score_toxicity(docs, model).filter(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    model, place = train_toxicity_model(docs, labels), docs.columns.index("text")
+
+    def run(batches):
+        judge = _text_margins(model)
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch.column(place)], ["row", "text"])
+            margins = np.array([m for _, part in text_slices([texts]) for m in judge(part)], float)
+            yield batch.filter(pa.array(model.probability(margins) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:

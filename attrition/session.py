@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast decisions, partition coalescing and skew-join splitting) and
@@ -72,6 +73,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row, in ``_row``.
+
+    The rows are written to the shared folder and read again, so that a row has
+    the same number however often the table is read.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_workers_can_import(spark: SparkSession) -> None:
     """Let Python workers import this package from where the driver found it.
 
