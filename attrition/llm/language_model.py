@@ -22,7 +22,7 @@ from attrition.llm.words import MIX_A, hash_words, mix
 from attrition.session import cut_lineage
 from attrition.sources.tables import read_table
 
-PART_CHARS = 1 << 24     # characters of training text for each part of the filter
+PART_CHARS = 1 << 23     # characters of training text for each part of the filter
 BITS = 10                # of the filter for each entry
 PROBES = 5               # bits that an entry sets
 STRENGTH = 10.0          # words that the shorter context's opinion counts for
@@ -63,7 +63,7 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64) if len(first) else counts
 
 
 def _entries(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +142,8 @@ def train(texts: DataFrame, text_col: str = "text", bits: int = BITS, part_chars
             found = np.concatenate(_grams(words, start))
             columns = []
             for keys in (words, found[found > 0]):
-                keys, counts = _sum_by_key(keys, np.ones(len(keys), "<i8"))
-                columns += [keys, counts, np.searchsorted(_part(keys, n_parts), np.arange(n_parts + 1))]
+                keys, counts = _sum_by_key(keys, np.ones(len(keys), np.int64))
+                columns += [keys, counts.astype("<i4"), np.searchsorted(_part(keys, n_parts), np.arange(n_parts + 1))]
             words, word_counts, word_edges, grams, gram_counts, gram_edges = columns
             grams = grams.astype("<u8").view("u1").reshape(-1, 8)[:, :GRAM_BYTES]
             sent = [(p, words[a:b].tobytes(), word_counts[a:b].tobytes(), grams[c:d].tobytes(), gram_counts[c:d].tobytes())
@@ -153,10 +153,10 @@ def train(texts: DataFrame, text_col: str = "text", bits: int = BITS, part_chars
                 ["part", "words", "word_counts", "grams", "gram_counts"])
 
     def build(table: pa.Table) -> pa.Table:
-        words, word_counts = _sum_by_key(_packed(table["words"], "<u8"), _packed(table["word_counts"], "<i8"))
-        grams, gram_counts = _sum_by_key(_wide(_packed(table["grams"], "u1")), _packed(table["gram_counts"], "<i8"))
+        words, word_counts = _sum_by_key(_packed(table["words"], "<u8"), _packed(table["word_counts"], "<i4"))
+        grams, gram_counts = _sum_by_key(_wide(_packed(table["grams"], "u1")), _packed(table["gram_counts"], "<i4"))
         real = words != START
-        return pa.table({"part": table["part"][:1], "words": [words.tobytes()], "word_counts": [word_counts.tobytes()],
+        return pa.table({"part": table["part"][:1], "words": [words.tobytes()], "word_counts": [word_counts.astype("<i8").tobytes()],
                          "filter": [build_filter(grams, gram_counts, bits)],
                          "tokens": [int(word_counts[real].sum())], "distinct": [int(real.sum())]})
 
