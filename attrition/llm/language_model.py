@@ -26,7 +26,7 @@ PART_CHARS = 1 << 23     # characters of training text for each part of the filt
 BITS = 10                # of the filter for each entry
 PROBES = 5               # bits that an entry sets
 STRENGTH = 10.0          # words that the shorter context's opinion counts for
-SLICE_WORDS = 3_000_000  # words scored between two looks at a part
+SLICE_WORDS = 1_500_000  # words scored between two looks at a part
 
 START, END = np.uint64(0x51A7), np.uint64(0xE0D)  # stand before and after the words of a text
 LOW = np.uint64(32)
