@@ -22,6 +22,7 @@ from attrition.operators import metrics as M
 from attrition.operators import neighbours as N
 from attrition.operators import resample as R
 from attrition.operators.ranking import running_totals
+from attrition.operators.split import merge_copies
 from attrition.plans import evaluation as E
 from attrition.plans.customers import ingest_customer_file, split_customers
 from attrition.plans.features import transform_features, transform_split
@@ -53,9 +54,7 @@ def stratified_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     Copies of one row take adjacent ranks, so they may land in different folds.
     """
     others = [c for c in rows.columns if c not in ("row_id", LABEL)]
-    distinct = rows.groupBy("row_id", LABEL).agg(
-        F.count(F.lit(1)).alias("_c"), *[F.first(c).alias(c) for c in others])
-    ranked = running_totals(distinct, [LABEL], ["row_id"], ["_c"])
+    ranked = running_totals(merge_copies(rows, count_col="_c"), [LABEL], ["row_id"], ["_c"])
     copies = ranked.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"),
                                                           (F.col("_c") - 1).cast("long"))))
     fold = ((F.col("_c_before") + F.col("_i")) % n_folds).cast("int")
