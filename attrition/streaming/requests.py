@@ -1,16 +1,17 @@
 """Scoring requests as a stream, with exactly-once outputs.
 
-Requests arrive as files. Every micro-batch is handled by ``foreachBatch``:
-
-1. the earliest row of each request id in the batch is kept (retries and
-   redeliveries repeat a request later);
-2. requests that an earlier batch handled are dropped, unless this copy was
-   received before the one handled: then it replaces that one;
-3. payloads are coerced; rejected requests go to a quarantine table with
+Requests arrive as files; retries and redeliveries repeat a request. The stream
+keeps one small state per request id, the time its scored copy was received. A
+copy passes if it is the first one, or was received before the one scored so far:
+then it replaces that one. What a batch costs depends on its own rows, not on how
+many requests came before. Every micro-batch of passing copies is then handled by
+``foreachBatch``:
+
+1. payloads are coerced; rejected requests go to a quarantine table with
    their reason;
-4. accepted requests are scored with the serving model and written to the
+2. accepted requests are scored with the serving model and written to the
    scored table and the prediction log;
-5. the daily risk summary is recomputed for the days the batch touched.
+3. the daily risk summary is recomputed for the days the batch touched.
 
 Replaced rows are listed in a table of their own and left out when an output is
 read, so the result does not depend on the order in which files arrive.
@@ -18,26 +19,29 @@ read, so the result does not depend on the order in which files arrive.
 Each output is partitioned by the batch id and written with dynamic partition
 overwrite, so a batch replayed after a restart replaces its own files and
 nothing is counted twice. The streaming checkpoint records which files were
-read, so no request is lost.
+read and the state after each batch, so no request is lost.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.utils import AnalysisException
 
 from attrition.contract import SCORING_INPUTS, SCORING_THRESHOLD
 from attrition.functions.grades import risk_tier
 from attrition.operators.scoring import score_models
-from attrition.session import scratch_path
+from attrition.session import ensure_workers_can_import, scratch_path
 from attrition.sources import requests as R
 from attrition.sources.catalog import CatalogModel, load_catalog, serving_model
 
-REQUESTS_TABLE = "score_requests"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SCORED_COLUMNS = ["request_id", "customer_id", "received_at", "prediction",
                   "churn_probability", "risk_tier"]
 
@@ -50,6 +54,44 @@ def earliest_per_request(df: DataFrame) -> DataFrame:
     return best.select("request_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+class FirstCopies(StatefulProcessor):
+    """Passes on a request's earliest copy, unless an earlier one has passed before.
+
+    The state is the time (in microseconds) at which the copy that passed last was
+    received; it goes along as ``handled`` when a new copy replaces that one.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.received = handle.getValueState("received", "received long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        first, state = min(rows, key=lambda r: (r.received, r.payload)), self.received.get()
+        handled = state[0] if state else None
+        if handled is None or first.received < handled:
+            self.received.update((first.received,))
+            yield Row(request_id=key[0], customer_id=first.customer_id, payload=first.payload,
+                      received=first.received, handled=handled)
+
+    def close(self) -> None:
+        pass
+
+
+def first_copies(requests: DataFrame) -> DataFrame:
+    """The copies of a request stream that are to be scored.
+
+    ``handled_at`` is when the copy that each one replaces was received, else null.
+    """
+    ensure_workers_can_import(requests.sparkSession)
+    kind = requests.schema["received_at"].dataType.simpleString()
+    start = f"cast('1970-01-01' AS {kind})"
+    passed = requests.selectExpr(
+        "request_id", "customer_id", "payload", f"timestampdiff(MICROSECOND, {start}, received_at) AS received",
+    ).groupBy("request_id").transformWithState(
+        FirstCopies(), "request_id long, customer_id long, payload string, received long, handled long", "Update", "None")
+    return passed.selectExpr("request_id", "customer_id", "payload", f"timestampadd(MICROSECOND, received, {start}) AS received_at",
+                             f"timestampadd(MICROSECOND, handled, {start}) AS handled_at")
+
+
 def score_records(records: DataFrame, model: CatalogModel) -> DataFrame:
     """Accepted, coerced records scored: probability, prediction, percentage, tier."""
     inputs = R.scoring_inputs(records.where(F.col("accepted")))
@@ -138,18 +180,13 @@ class RequestScoringStream:
         return rows.join(gone, ["request_id", received], "left_anti")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = earliest_per_request(batch)
-        seen = self._read("seen")
-        if seen is None:
-            firsts = firsts.withColumn("handled_at", F.lit(None).cast("timestamp"))
-        else:
-            handled = seen.where(F.col("batch_id") < F.lit(batch_id)).groupBy("request_id").agg(
-                F.min("received_at").alias("handled_at"))
-            firsts = firsts.join(handled, "request_id", "left").where(
-                F.col("handled_at").isNull() | (F.col("received_at") < F.col("handled_at")))
-        firsts = firsts.persist()
+        batch = batch.persist()  # so that the keyed state is asked once
+        self.handle(batch, batch_id)
+        batch.unpersist()
+
+    def handle(self, firsts: DataFrame, batch_id: int) -> None:
+        """Write the outputs of one batch of :func:`first_copies`."""
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        self._write(firsts.select("request_id", "received_at", tag), "seen", ["batch_id"])
         replaced = firsts.where(F.col("handled_at").isNotNull()).select(
             "request_id", F.col("handled_at").alias("received_at"), F.to_date("handled_at").alias("day"), tag)
         self._write(replaced, "replaced", ["day", "batch_id"])
@@ -169,14 +206,19 @@ class RequestScoringStream:
             summary = self.spark.createDataFrame([(d,) for d in days], "day date").join(
                 daily_summary(self._current("scored", days=days)), "day", "left")
             self._write(summary, "daily_summary", ["day"])
-        for df in (firsts, records, scored):
+        for df in (records, scored):
             df.unpersist()
 
     def run(self, source: DataFrame, available_now: bool = True):
-        query = (source.writeStream.foreachBatch(self.process_batch)
+        query = (first_copies(source).writeStream.foreachBatch(self.process_batch).outputMode("update")
                  .option("checkpointLocation", self.paths.checkpoint))
         query = query.trigger(availableNow=True) if available_now else query
-        handle = query.start()
+        before = self.spark.conf.get(STATE_STORE, None)
+        self.spark.conf.set(STATE_STORE, ROCKS_DB)  # the store that keyed state needs
+        try:
+            handle = query.start()
+        finally:
+            self.spark.conf.set(STATE_STORE, before) if before else self.spark.conf.unset(STATE_STORE)
         if available_now:
             handle.awaitTermination()
         return handle

@@ -48,6 +48,28 @@ def test_stream_equals_batch_with_restart(spark, small_dir, out_dir):
     assert job.quarantine().where(F.col("reason").isNull()).count() == 0
 
 
+def test_only_new_and_earlier_copies_pass(spark, out_dir):
+    # Requests made up for the test: (id, minute received, payload), in four files and two runs.
+    files = [[(1, 50, "a"), (1, 40, "b"), (2, 10, "c")], [(1, 40, "b"), (1, 45, "d"), (3, 5, "e")],
+             [(1, 30, "f"), (1, 35, "g"), (2, 10, "c")], [(1, 30, "f"), (1, 31, "h"), (3, 4, "i")]]
+    inbox, passed = os.path.join(out_dir, "inbox"), []
+
+    class Recorder(S.RequestScoringStream):
+        def handle(self, firsts, batch_id):
+            passed.extend((r.request_id, r.received_at.minute, r.payload, r.handled_at and r.handled_at.minute)
+                          for r in firsts.collect())
+
+    job = Recorder(spark, None, os.path.join(out_dir, "out"))
+    for part in files:
+        rows = [(i, None, m, p) for i, m, p in part]
+        table = spark.createDataFrame(rows, "request_id long, customer_id long, m int, payload string")
+        table.selectExpr("request_id", "customer_id", "timestamp_seconds(60 * m) AS received_at", "payload").coalesce(
+            1).write.mode("append").parquet(inbox)
+        job.run(S.request_source(spark, inbox))
+    want = [(1, 40, "b", None), (2, 10, "c", None), (3, 5, "e", None), (1, 30, "f", 40), (3, 4, "i", 5)]
+    assert sorted(passed, key=str) == sorted(want, key=str)
+
+
 def test_stream_job_on_table(spark, small_dir):
     out = S.score_request_stream_job(spark, small_dir)
     assert out.columns == S.SCORED_COLUMNS
