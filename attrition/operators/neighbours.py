@@ -6,12 +6,15 @@ bounded sample), so a column with few values never makes one crowded slab.
 * Pass 1: every cell finds each of its points' k nearest neighbours among
   the cell's own points (a brute-force NumPy kernel per cell).
 * Pass 2: the k-th distance r of a point bounds where a closer neighbour
-  could be: only in cells whose bounding box is within r. The point is sent
-  to those cells alone and searched there.
+  could be: only in cells whose bounding box is within r. They are found from
+  the tree's root down; a branch whose box is further away is left out whole,
+  so a point is measured against few boxes, however many cells there are. The
+  point is sent to the cells found and searched there.
 * The candidates of both rounds are merged per point.
 
 This is exact. The approximate search visits at most the nearest
-``APPROX_CELLS`` of those cells.
+``APPROX_CELLS`` of those cells. There are at most as many cells as sampled
+points, so the tree that goes to every task has a fixed bound.
 
 Exact copies (rows sharing an id) are one point with a multiplicity: a point
 with c copies is its own neighbour c - 1 times at distance 0, and a neighbour
@@ -28,10 +31,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.session import ensure_workers_can_import
+from attrition.operators.split import merge_copies
+from attrition.session import cut_lineage, ensure_workers_can_import
 
 # Distinct points per cell: the brute-force kernel compares a cell with itself.
-CELL_POINTS = 4000
+CELL_POINTS = 1000
 # Points that the cuts are chosen from.
 SAMPLE_POINTS = 50_000
 APPROX_CELLS = 12
@@ -51,24 +55,25 @@ def _topk(qx: np.ndarray, qid: np.ndarray, px: np.ndarray, pid: np.ndarray, pmul
     ``self_index`` gives each query's own position among the points; a point
     is then its own neighbour once per extra copy.
     """
-    parts = []
-    for start in range(0, len(qx), QUERY_CHUNK):
+    parts, kk, sizes = [], min(k, len(px)), (px * px).sum(1)
+    for start in range(0, len(qx) if kk else 0, QUERY_CHUNK):
         q = qx[start:start + QUERY_CHUNK]
-        m = len(q)
-        diff = q[:, None, :] - px[None, :, :]
-        dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        mult = np.broadcast_to(pmult, dist.shape).copy()
+        own_size = (q * q).sum(1)
+        # Squared distances up to rounding; those that may matter are computed again below.
+        square = own_size[:, None] + sizes - 2 * (q @ px.T)
+        rounding = 1e-12 * (own_size + sizes.max())
         if self_index is not None:
-            mult[np.arange(m), self_index[start:start + m]] = qmult[start:start + m] - 1
-        dist[mult <= 0] = np.inf
-        kk = min(k, px.shape[0])
-        if kk == 0:
-            continue
-        kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-        r, c = np.nonzero((dist <= kth[:, None]) & np.isfinite(dist))
+            own = self_index[start:start + len(q)]
+            alone = np.flatnonzero(qmult[start:start + len(q)] == 1)
+            square[alone, own[alone]] = np.inf
+        kth = square.min(1) if kk == 1 else np.partition(square, kk - 1, axis=1)[:, kk - 1]
+        r, c = np.nonzero((square <= (kth + 2 * rounding)[:, None]) & np.isfinite(square))
+        mult = pmult[c]
+        if self_index is not None:
+            mult = np.where(own[r] == c, mult - 1, mult)
         parts.append(pd.DataFrame({"row_id": qid[start + r], "neighbour_id": pid[c],
-                                   "distance": dist[r, c],
-                                   "mult": np.minimum(mult[r, c], k).astype(np.int64)}))
+                                   "distance": np.sqrt(((q[r] - px[c]) ** 2).sum(1)),
+                                   "mult": np.minimum(mult, k).astype(np.int64)}))
     if not parts:
         return pd.DataFrame({c.name: pd.Series(dtype=("float64" if c.name == "distance" else "int64"))
                              for c in CANDIDATE_SCHEMA})
@@ -117,6 +122,39 @@ def _cell_of(x: np.ndarray, nodes: list[tuple[int, float, int, int]]) -> np.ndar
     return cell
 
 
+def _tree_boxes(nodes: list[tuple[int, float, int, int]], low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounding boxes of all inner nodes, then of all cells from the last to the first.
+
+    So both a node's number and a cell's negative number find their box.
+    """
+    lows = np.vstack([np.full((len(nodes), low.shape[1]), np.inf), low[::-1]])
+    highs = np.vstack([np.full((len(nodes), high.shape[1]), -np.inf), high[::-1]])
+    for at in range(len(nodes) - 1, -1, -1):
+        children = list(nodes[at][2:])
+        lows[at], highs[at] = lows[children].min(0), highs[children].max(0)
+    return lows, highs
+
+
+def _cells_within(x: np.ndarray, radius: np.ndarray, nodes: list[tuple[int, float, int, int]], lows: np.ndarray,
+                  highs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """(point, cell, distance) of all cells whose box lies within each point's radius, and how many boxes were measured."""
+    found, waiting, measured = [], [(0, np.arange(len(x)))], 0
+    while waiting:
+        node, rows = waiting.pop()
+        measured += len(rows)
+        away = np.sqrt((np.maximum(np.maximum(lows[node] - x[rows], x[rows] - highs[node]), 0) ** 2).sum(1))
+        near = away <= radius[rows]
+        rows = rows[near]
+        if not len(rows):
+            continue
+        if node < 0:
+            found.append((rows, np.full(len(rows), -1 - node), away[near]))
+        else:
+            waiting += [(child, rows) for child in nodes[node][2:]]
+    query, cell, away = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    return query, cell, away, measured
+
+
 def _merge(candidates: DataFrame, k: int) -> DataFrame:
     """Best k ranks per query from all candidates, expanding multiplicities."""
     best = candidates.groupBy("row_id", "neighbour_id").agg(
@@ -139,8 +177,9 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
     """
     ensure_workers_can_import(rows.sparkSession)
     feats = list(features)
-    points = rows.groupBy(F.col(id_col).alias("row_id")).agg(
-        F.count(F.lit(1)).alias("_mult"), *[F.first(f).cast("double").alias(f) for f in feats]).persist()
+    # Written tables and not cached ones: plans that nest caches take the driver longer to describe than to run.
+    points = cut_lineage(merge_copies(
+        rows.select(F.col(id_col).alias("row_id"), *[F.col(f).cast("double").alias(f) for f in feats]), count_col="_mult"))
     n = points.count()
     part = int(1e6 * min(1.0, SAMPLE_POINTS / max(n, 1)))
     n_cells = math.ceil(n / cell_points)
@@ -151,8 +190,8 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
         for pdf in batches:
             yield pdf.assign(_cell=_cell_of(pdf[feats].to_numpy(float), nodes))
 
-    cells = points.withColumn("_cell", F.lit(0).cast("long")) if not nodes else points.mapInPandas(
-        place, T.StructType([*points.schema.fields, T.StructField("_cell", T.LongType())])).persist()
+    cells = points.withColumn("_cell", F.lit(0).cast("long")) if not nodes else cut_lineage(points.mapInPandas(
+        place, T.StructType([*points.schema.fields, T.StructField("_cell", T.LongType())])))
 
     def within(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[feats].to_numpy(dtype=np.float64)
@@ -163,10 +202,13 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
     first = cells.groupBy("_cell").applyInPandas(within, CANDIDATE_SCHEMA)
     if not nodes:
         return _merge(first, k)
-    first = first.persist()
+    first = cut_lineage(first)
     # One row per cell: its bounding box.
-    boxes = cells.groupBy("_cell").agg(*[F.min(f) for f in feats], *[F.max(f) for f in feats]).toPandas().to_numpy(float)
-    number, low, high = boxes[:, 0].astype(np.int64), boxes[:, 1:len(feats) + 1], boxes[:, len(feats) + 1:]
+    found = cells.groupBy("_cell").agg(*[F.min(f) for f in feats], *[F.max(f) for f in feats]).toPandas().to_numpy(float)
+    n_cells, width = -min(child for node in nodes for child in node[2:]), len(feats)
+    low, high = np.full((n_cells, width), np.inf), np.full((n_cells, width), -np.inf)
+    low[found[:, 0].astype(int)], high[found[:, 0].astype(int)] = found[:, 1:width + 1], found[:, width + 1:]
+    lows, highs = _tree_boxes(nodes, low, high)
     radius = _merge(first, k).groupBy("row_id").agg(
         F.max("rank").alias("_got"), F.max("distance").alias("_r"))
     reach = F.when(F.coalesce(F.col("_got"), F.lit(0)) < k, F.lit(math.inf)).otherwise(F.col("_r"))
@@ -174,17 +216,16 @@ def nearest_neighbours(rows: DataFrame, features: list[str], k: int, id_col: str
 
     def visit(batches):
         for pdf in batches:
-            for start in range(0, len(pdf), QUERY_CHUNK):
-                part = pdf.iloc[start:start + QUERY_CHUNK]
-                x = part[feats].to_numpy(float)[:, None, :]
-                away = np.sqrt((np.maximum(np.maximum(low - x, x - high), 0) ** 2).sum(2))
-                away[number[None, :] == part["_cell"].to_numpy()[:, None]] = np.nan
-                # Rounding must not hide a neighbour at exactly this distance.
-                near = away <= part["_r"].to_numpy()[:, None] * (1 + 1e-9)
-                if not exact and len(number) > APPROX_CELLS:
-                    near &= away <= np.sort(away, axis=1)[:, [APPROX_CELLS - 1]]
-                query, cell = np.nonzero(near)
-                yield part.iloc[query][["row_id", *feats]].assign(_cell=number[cell])
+            # Rounding must not hide a neighbour at exactly this distance.
+            query, cell, away, _ = _cells_within(pdf[feats].to_numpy(float), pdf["_r"].to_numpy() * (1 + 1e-9), nodes, lows, highs)
+            other = cell != pdf["_cell"].to_numpy()[query]
+            query, cell, away = query[other], cell[other], away[other]
+            if not exact:
+                order = np.lexsort((away, query))
+                query, cell = query[order], cell[order]
+                nearest = np.arange(len(query)) - np.searchsorted(query, query) < APPROX_CELLS
+                query, cell = query[nearest], cell[nearest]
+            yield pdf.iloc[query][["row_id", *feats]].assign(_cell=cell)
 
     visits = info.mapInPandas(visit, T.StructType([
         T.StructField("row_id", T.LongType()), *[T.StructField(f, T.DoubleType()) for f in feats],

@@ -14,7 +14,8 @@ from attrition.contract import FEATURES, LABEL
 from attrition.functions.hashing import hash_bucket, hash_uniform, seeded_md5
 from attrition.operators.neighbours import nearest_neighbours
 from attrition.operators.ranking import running_totals
-from attrition.operators.split import smallest_by_hash
+from attrition.operators.split import merge_copies, smallest_by_hash
+from attrition.session import cut_lineage
 
 SMOTE_NEIGHBOURS = 5
 SEED = 42
@@ -56,9 +57,8 @@ def smote(rows: DataFrame, k: int = SMOTE_NEIGHBOURS, seed: int = SEED,
     if b <= k:
         raise TooFewMinorityRows(f"{b} minority rows; SMOTE needs more than {k}")
     minor = rows.where(F.col(label) == minority)
-    neighbours = nearest_neighbours(minor, features, k).persist()
-    points = minor.groupBy("row_id").agg(F.count(F.lit(1)).alias("_copies"),
-                                         *[F.first(f).alias(f) for f in features]).persist()
+    neighbours = cut_lineage(nearest_neighbours(minor, features, k))
+    points = cut_lineage(merge_copies(minor.select("row_id", *features)))
     # Every copy draws needed // b times; the first needed % b copies in seeded
     # hash order draw once more.
     base, extra = divmod(needed, b)
@@ -100,8 +100,7 @@ def _synthetic_schema(features: list[str], label: str) -> str:
 def tomek_links(rows: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
                 id_col: str = "row_id") -> DataFrame:
     """(minority_id, majority_id, distance) of opposite-class mutual nearest neighbours."""
-    nearest = nearest_neighbours(rows, features, 1, id_col=id_col).where(
-        F.col("rank") == 1).persist()
+    nearest = cut_lineage(nearest_neighbours(rows, features, 1, id_col=id_col))
     labels = rows.groupBy(F.col(id_col).alias("row_id")).agg(F.first(label).alias("_y"))
     nn = nearest.join(labels, "row_id").select("row_id", "neighbour_id", "distance", "_y")
     a = nn.alias("a")
@@ -119,11 +118,11 @@ def smote_tomek(rows: DataFrame, seed: int = SEED, features: list[str] = FEATURE
 
     Output: row_id (NULL for synthetic rows), synthetic, features, label.
     """
-    originals = rows.select("row_id", *features, label)
-    synthetic = smote(originals, seed=seed, features=features, label=label).persist()
-    combined = originals.withColumn("_id", F.col("row_id")).unionByName(
+    originals = cut_lineage(rows.select("row_id", *features, label))
+    synthetic = smote(originals, seed=seed, features=features, label=label)
+    combined = cut_lineage(originals.withColumn("_id", F.col("row_id")).unionByName(
         synthetic.select(F.col("synthetic_id").alias("_id"), *features, label)
-        .withColumn("row_id", F.lit(None).cast("long"))).persist()
+        .withColumn("row_id", F.lit(None).cast("long"))))
     links = tomek_links(combined, features, label, id_col="_id")
     removed = links.select(F.col("minority_id").alias("_id")).unionByName(
         links.select(F.col("majority_id").alias("_id")))

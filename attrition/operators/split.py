@@ -94,11 +94,10 @@ def merge_copies(rows: DataFrame, row_id: str = "row_id", count_col: str = "_cop
     """One row per id with its number of copies; an error if rows with one id differ."""
     others = [c for c in rows.columns if c != row_id]
     digest = F.xxhash64(*others)
-    merged = rows.groupBy(row_id).agg(F.count(F.lit(1)).alias(count_col), F.first(F.struct(*others)).alias("_row"),
-                                      (F.min(digest) == F.max(digest)).alias("_alike"))
+    merged = rows.groupBy(row_id).agg(F.count(F.lit(1)).alias(count_col), (F.min(digest) == F.max(digest)).alias("_alike"),
+                                      *[F.first(c).alias(c) for c in others])
     wrong = F.raise_error(F.concat(F.lit(f"rows with different values share {row_id} "), F.col(row_id).cast("string")))
-    row = F.when(F.col("_alike"), F.col("_row")).otherwise(wrong)
-    return merged.withColumn("_row", row).select(row_id, count_col, "_row.*")
+    return merged.select(row_id, F.when(F.col("_alike"), F.col(count_col)).otherwise(wrong).alias(count_col), *others)
 
 
 def split_counts(df: DataFrame) -> DataFrame:

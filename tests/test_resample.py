@@ -106,3 +106,22 @@ def test_smote_needs_six_minority_rows(spark):
     df = spark.createDataFrame(rows, "row_id long, f0 double, f1 double, f2 double, exited int")
     with pytest.raises(R.TooFewMinorityRows):
         R.smote(df, features=FEATS)
+
+
+def test_few_boxes_are_measured():
+    """Sixteen times the points, in sixteen times the cells: hardly more boxes for each point."""
+    rng, measured = np.random.default_rng(3), {}
+    for n in (4_000, 64_000):
+        x = rng.random((n, 2))
+        nodes = N._cut_cells(x, n // 100)
+        cell = N._cell_of(x, nodes)
+        low, high = (np.array([pick(x[cell == c], 0) for c in range(cell.max() + 1)]) for pick in (np.min, np.max))
+        boxes = N._tree_boxes(nodes, low, high)
+        radius = np.full(n, 0.5 / np.sqrt(n))
+        query, found, away, count = N._cells_within(x, radius, nodes, *boxes)
+        measured[n] = count / n
+        # Every cell within reach is found, for some points in full.
+        for i in range(0, n, n // 50):
+            apart = np.sqrt((np.maximum(np.maximum(low - x[i], x[i] - high), 0) ** 2).sum(1))
+            assert sorted(found[query == i]) == np.flatnonzero(apart <= radius[i]).tolist()
+    assert measured[64_000] < 1.7 * measured[4_000] < 0.1 * 640
