@@ -32,7 +32,7 @@ def request_drift_by_week(spark: SparkSession, tables_dir: str,
     weeks = current.select("week_start").distinct()
     grid = weeks.select("week_start", F.explode(F.array(*[F.lit(c) for c in NUMERIC_INPUTS]))
                         .alias("column_name"))
-    base_n = drift._long_values(train, NUMERIC_INPUTS, []).groupBy("column_name").agg(
+    base_n = drift.long_values(train, NUMERIC_INPUTS, []).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("_nb"))
     out = grid.join(stats, ["week_start", "column_name"], "left").join(
         F.broadcast(base_n), "column_name", "left")
