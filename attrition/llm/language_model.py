@@ -30,7 +30,6 @@ SLICE_WORDS = 1_500_000  # words scored between two looks at a part
 
 START, END = np.uint64(0x51A7), np.uint64(0xE0D)  # stand before and after the words of a text
 LOW = np.uint64(32)
-GRAM_BYTES = 6           # a part's number covers the highest bits of its n-grams
 
 
 def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +58,15 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> LOW) * np.uint64(parts) >> LOW).astype(np.int64)
 
 
+def _within_part(grams: np.ndarray) -> np.ndarray:
+    """The lower half of n-gram hashes, the upper one having chosen the part.
+
+    A part's size is bounded, so at most one n-gram in a thousand shares this with
+    another one there; the filter itself is wrong ten times as often.
+    """
+    return grams.astype("<u4")
+
+
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
@@ -68,7 +76,7 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _entries(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """Two hashes for each entry (n-gram, level), from which its bits follow."""
-    g = mix(grams + np.uint64(level * int(MIX_A) % (1 << 64)))
+    g = mix(grams.astype("u8") + np.uint64(level * int(MIX_A) % (1 << 64)))
     return g, g >> LOW | np.uint64(1)
 
 
@@ -117,12 +125,6 @@ def _packed(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _wide(packed: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(packed) // GRAM_BYTES, 8), "u1")
-    out[:, :GRAM_BYTES] = packed.reshape(-1, GRAM_BYTES)
-    return out.view("<u8").ravel()
-
-
 def train(texts: DataFrame, text_col: str = "text", bits: int = BITS, part_chars: int = PART_CHARS) -> NgramModel:
     """Count all words, pairs and triples of words of ``texts`` and put them in the filter.
 
@@ -145,7 +147,7 @@ def train(texts: DataFrame, text_col: str = "text", bits: int = BITS, part_chars
                 keys, counts = _sum_by_key(keys, np.ones(len(keys), np.int64))
                 columns += [keys, counts.astype("<i4"), np.searchsorted(_part(keys, n_parts), np.arange(n_parts + 1))]
             words, word_counts, word_edges, grams, gram_counts, gram_edges = columns
-            grams = grams.astype("<u8").view("u1").reshape(-1, 8)[:, :GRAM_BYTES]
+            grams = _within_part(grams)
             sent = [(p, words[a:b].tobytes(), word_counts[a:b].tobytes(), grams[c:d].tobytes(), gram_counts[c:d].tobytes())
                     for p, (a, b, c, d) in enumerate(zip(word_edges, word_edges[1:], gram_edges, gram_edges[1:])) if a < b or c < d]
             yield pa.RecordBatch.from_arrays(
@@ -154,7 +156,7 @@ def train(texts: DataFrame, text_col: str = "text", bits: int = BITS, part_chars
 
     def build(table: pa.Table) -> pa.Table:
         words, word_counts = _sum_by_key(_packed(table["words"], "<u8"), _packed(table["word_counts"], "<i4"))
-        grams, gram_counts = _sum_by_key(_wide(_packed(table["grams"], "u1")), _packed(table["gram_counts"], "<i4"))
+        grams, gram_counts = _sum_by_key(_packed(table["grams"], "<u4"), _packed(table["gram_counts"], "<i4"))
         real = words != START
         return pa.table({"part": table["part"][:1], "words": [words.tobytes()], "word_counts": [word_counts.astype("<i8").tobytes()],
                          "filter": [build_filter(grams, gram_counts, bits)],
@@ -194,7 +196,7 @@ def _look_up(model: NgramModel, words: np.ndarray, grams: np.ndarray) -> tuple[n
             place = np.minimum(np.searchsorted(known, words[at]), len(known) - 1)
             counts[at] = np.where(known[place] == words[at], known_counts[place], 0)
         at = gram_order[gram_edges[number]:gram_edges[number + 1]]
-        levels[at] = read_levels(data, grams[at] & np.uint64((1 << 8 * GRAM_BYTES) - 1))
+        levels[at] = read_levels(data, _within_part(grams[at]))
     return counts, levels
 
 
