@@ -120,6 +120,11 @@ class NgramModel:
     tokens: int
     distinct: int
 
+    def release(self) -> None:
+        """Delete the workers' copies. Scores that are not written yet can't be computed any more."""
+        for part in self.parts.values():
+            part.destroy()
+
 
 def _packed(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
@@ -270,6 +275,8 @@ def scored_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     model = train(docs.filter(~held_out))
-    return score_texts(docs, model).select(
+    scores = cut_lineage(score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score")
+        "base_score", "score"))
+    model.release()
+    return scores

@@ -77,3 +77,12 @@ def test_without_training_text(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = sorted(tuple(r) for r in L.score_texts(docs, L.train(docs.limit(0))).collect())
     assert got == [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)]
+
+
+def test_scores_outlive_the_model(spark, small_dir):
+    scores = L.scored_documents_job(spark, small_dir)
+    rows = scores.collect()
+    held_out = [r for r in rows if r.held_out]
+    assert len(rows) == spark.read.parquet(f"{small_dir}/documents.parquet").count() and len({r.train_tokens for r in rows}) == 1
+    # Context tells more about texts that the model has not seen than their words alone.
+    assert 0.1 < len(held_out) / len(rows) < 0.3 and sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
