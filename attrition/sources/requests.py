@@ -12,6 +12,8 @@ from attrition.session import spread
 # A JSON number or a decimal string: sign, digits, optional fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+WHITE_SPACE = " \t\n\r\v\f"
+
 REQUEST_TYPES = {name: ("int" if name in REQUEST_INTEGER_INPUTS else "double")
                  for name in SCORING_INPUTS}
 
@@ -20,7 +22,7 @@ def _field(low: Column, keys: Column, name: str) -> tuple[Column, Column]:
     """(reason or NULL, typed value) for one input of a lower-cased payload."""
     count = F.size(keys) - F.size(F.array_remove(keys, F.lit(name)))
     raw = F.get_json_object(low, f"$.{name}")
-    text = F.trim(raw)
+    text = F.trim(raw, F.lit(WHITE_SPACE))
     number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     if REQUEST_TYPES[name] == "int":
         value = F.when(number == F.floor(number), number.try_cast("int"))
@@ -32,6 +34,18 @@ def _field(low: Column, keys: Column, name: str) -> tuple[Column, Column]:
     return reason, value
 
 
+def _is_one_object(payload: Column) -> Column:
+    """Whether a text is a JSON object from its first character to its last, white space aside.
+
+    JSON functions stop reading where a value ends. What follows the object would have
+    to close an array to pass as the only entry of one, and to close an object to pass
+    as the only value of one; no text does both.
+    """
+    entry = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), payload, F.lit("}")))) == 1
+    return F.ltrim(payload, F.lit(WHITE_SPACE)).startswith("{") & F.coalesce(entry & value, F.lit(False))
+
+
 def coerce_records(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """request_id, received_at, accepted, reason and the ten typed inputs.
 
@@ -44,7 +58,7 @@ def coerce_records(requests: DataFrame, keep: list[str] | None = None) -> DataFr
     keep = keep or []
     low = F.lower(F.col("payload"))
     keys = F.json_object_keys(low)
-    is_object = F.ltrim(low).startswith("{") & keys.isNotNull()
+    is_object = _is_one_object(low) & keys.isNotNull()
     staged = spread(requests).select("request_id", "received_at", *keep,
                                      is_object.alias("_obj"), keys.alias("_keys"),
                                      low.alias("_low"))

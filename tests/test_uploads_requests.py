@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from attrition.plans import batch as B
 from attrition.plans import requests as Q
@@ -103,3 +104,17 @@ def test_headers_and_batch_names_match_sql(spark, medium_dir):
     assert_matches(B.normalize_headers_job(spark, medium_dir), medium_dir, B.NORMALIZE_HEADERS_SQL)
     assert_matches(B.batch_output_counts_job(spark, medium_dir), medium_dir,
                    B.BATCH_OUTPUT_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("payload, reason, age", [
+    ("{}", None, 40.0), ("\n\t {} \r\n", None, 40.0), ("{} x", "malformed", None), ("{}]", "malformed", None),
+    ("{}}", "malformed", None), ("{}] }", "malformed", None), ("{},{}", "malformed", None), ('{},"a":{}', "malformed", None),
+    ("[{}]", "malformed", None), ("x{}", "malformed", None), ("{", "malformed", None), ("", "malformed", None), (None, "malformed", None)])
+def test_whole_payload_is_one_object(spark, payload, reason, age):
+    # Payloads made up for the test; {} stands for a complete record.
+    record = ('{"CreditScore": 600, "geography": 1, "gender": "\\t0 ", "Age": " 40\\n", "tenure": 3, "balance": 0, '
+              '"numofproducts": 1, "hascrcard": 1, "isactivemember": 0, "estimatedsalary": 5e4}')
+    text = payload and payload.replace("{}", record)
+    requests = spark.createDataFrame([(1, text)], "request_id long, payload string").withColumn("received_at", F.current_timestamp())
+    row = R.coerce_records(requests).first()
+    assert (row.reason, row.accepted, row.age) == (reason, reason is None, age)
