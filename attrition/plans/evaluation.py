@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from attrition.functions import grades
 from attrition.operators import metrics as M
+from attrition.operators.joins import join_lookup
+from attrition.session import cut_lineage, scratch_path
+from attrition.sources.sinks import write_table
 from attrition.sources.tables import read_table
 
 SCORES_TABLE = "holdout_scores"
@@ -188,6 +191,30 @@ def run_metrics(report: DataFrame) -> DataFrame:
     return rows.where(F.col("value").isNotNull() | F.col("text").isNotNull())
 
 
+def track_runs(metrics: DataFrame, table: str) -> DataFrame:
+    """Put each run's rows in the run-tracking table and return the table.
+
+    A run has a partition of its own, which is replaced as a whole: evaluating a
+    run again adds nothing, and other runs stay as they are.
+    """
+    write_table(metrics, table, partition_by=["run_id"], dynamic=True)
+    return metrics.sparkSession.read.schema(metrics.schema).parquet(table).select(*metrics.columns)
+
+
+def save_best_run(report: DataFrame, out_dir: str) -> DataFrame:
+    """Write the report row of the run with the best F1, and who won by which metric and when.
+
+    Returns the winners; they are read back from ``<out_dir>/run_metadata``.
+    """
+    spark, base = report.sparkSession, out_dir.rstrip("/")
+    winners = best_model(report)
+    write_table(winners.withColumn("selected_at", F.current_timestamp()), f"{base}/run_metadata")
+    written = spark.read.parquet(f"{base}/run_metadata")
+    saved = written.where("metric = 'f1'").select("run_id")
+    write_table(join_lookup(report, saved, "run_id", "left_semi"), f"{base}/best_run")
+    return written.drop("selected_at")
+
+
 def tuning_gain(report: DataFrame) -> DataFrame:
     firsts = report.groupBy("model_name").agg(*[
         F.min_by(F.struct("f1", "roc_auc", "lift_score"),
@@ -283,11 +310,12 @@ def model_conclusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return best_model(model_comparison_report(scores(spark, tables_dir)))
+    report = cut_lineage(model_comparison_report(scores(spark, tables_dir)))
+    return save_best_run(report, scratch_path(spark, "best-run"))
 
 
 def run_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_metrics(model_comparison_report(scores(spark, tables_dir)))
+    return track_runs(run_metrics(model_comparison_report(scores(spark, tables_dir))), scratch_path(spark, "run-tracking"))
 
 
 def tuning_gain_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+                partition_by: list[str] | None = None, fmt: str = "parquet", dynamic: bool = False) -> str:
+    """Write ``df``; with ``dynamic``, only the partitions that it has rows for are replaced."""
     writer = df.write.mode(mode)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

@@ -106,3 +106,25 @@ def test_decile_edges_are_exact(spark):
         edges.append(low + (high - low) * Fraction(rest, 10))
     edges = sorted(set(edges))
     assert got == {s: sum(e < Fraction(s) for e in edges[1:]) for s in scores}
+
+
+def test_run_tracking_table(spark, small_dir, out_dir):
+    metrics = E.run_metrics_job(spark, small_dir).cache()
+    rows = sorted(metrics.collect(), key=str)
+    runs = sorted({r.run_id for r in rows})
+    table = f"{out_dir}/runs"
+    E.track_runs(metrics.where(metrics.run_id != runs[0]), table)
+    # One run is new, one is evaluated again with fewer metrics, then in full.
+    E.track_runs(metrics.where(metrics.run_id.isin(runs[:2]) & (metrics.name != "F1 Score")), table)
+    assert E.track_runs(metrics.where(metrics.run_id == 10**9), table).count() == len(rows) - sum(
+        r.run_id in runs[:2] and r.name == "F1 Score" for r in rows)
+    assert sorted(E.track_runs(metrics.where(metrics.run_id.isin(runs[:2])), table).collect(), key=str) == rows
+
+
+def test_best_run_is_written(spark, small_dir, out_dir):
+    report = E.model_comparison_report(E.scores(spark, small_dir)).cache()
+    winners = {r.metric: r for r in E.save_best_run(report, out_dir).collect()}
+    row = spark.read.parquet(f"{out_dir}/best_run").collect()
+    assert [r.run_id for r in row] == [winners["f1"].run_id] and row[0].f1 == winners["f1"].value
+    assert row[0].f1 == max(r.f1 for r in report.collect() if r.f1 is not None)
+    assert spark.read.parquet(f"{out_dir}/run_metadata").where("selected_at IS NOT NULL").count() == 2
