@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
@@ -20,6 +21,8 @@ import pyarrow.compute as pc
 CACHED_CHUNKS = 500_000
 # How a byte-level vocabulary writes a space.
 SPACE_MARK = "\u0120"
+# A space between two other white-space characters.
+SPACE_BETWEEN = re.compile(r" (?<=\s )(?=\s)")
 # Bytes of text handled at once in a task.
 SLICE_BYTES = 4_000_000
 
@@ -58,7 +61,8 @@ class ByteLevelEncoder:
 
     A single space starts the token of the word after it, so text can be cut
     before each space. Runs of spaces and a space at the end are tokens of
-    their own; texts that have them are encoded in one piece.
+    their own; texts that have them are encoded in one piece. So are texts with a
+    space between other white space, if the vocabulary has tokens for that.
     """
 
     def __init__(self, path: str):
@@ -71,6 +75,7 @@ class ByteLevelEncoder:
         self._cache = ChunkCache(self._encode_chunks)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._mixed_space = any(SPACE_MARK in t[1:] and set(t) != {SPACE_MARK} for t in self._tokenizer.get_vocab())
 
     def _whole(self, text: str) -> bytes:
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -96,7 +101,8 @@ class ByteLevelEncoder:
         return [b"".join([words[w] for w in found]) for found in parts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [i for i, t in enumerate(texts) if "  " in t or "\0" in t or t.endswith(" ")]
+        whole = [i for i, t in enumerate(texts) if "  " in t or "\0" in t or t.endswith(" ")
+                 or self._mixed_space and SPACE_BETWEEN.search(t)]
         chunks = [t.replace(" ", "\0 ").split("\0") for t in texts]
         for i in whole:
             chunks[i] = []

@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from attrition.llm import bpe, packing
 from attrition.llm.encoding import ByteLevelEncoder, tokenizer_file
@@ -36,6 +36,19 @@ def test_byte_level_chunks_equal_whole_texts():
                [e.ids for e in whole.encode_batch(TEXTS, add_special_tokens=False)]
 
 
+def test_tokens_of_mixed_white_space(tmp_path):
+    # A vocabulary made up for the test: single characters, and line break plus space as one token.
+    names = ["a", "b", "\u010a", "\u0109", "\u0120", "\u010a\u0120"]
+    small = Tokenizer(models.BPE({t: i for i, t in enumerate(names)}, [("\u010a", "\u0120")]))
+    small.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    small.save(f"{tmp_path}/small.json")
+    encoder = ByteLevelEncoder(f"{tmp_path}/small.json")
+    texts = ["a\n \nb", "a\n b", "a \n b", "a\t \n \n", "\n \ta"]
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [
+        small.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 5 in small.encode(texts[0]).ids
+
+
 def test_bpe_equals_library(spark, word_file):
     whole = Tokenizer.from_file(word_file)
     rows = [(i, t, "x", 1) for i, t in enumerate(TEXTS)] + [(99, None, None, None), (1, TEXTS[1], "x", 1)]
