@@ -9,7 +9,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -81,24 +80,22 @@ class ByteLevelEncoder:
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Split chunks as the library does, then encode each distinct word once."""
-        split, words, parts = self._tokenizer.pre_tokenizer.pre_tokenize_str, {}, []
-        for chunk in chunks:
-            if chunk[:1] == " " and chunk.isascii() and chunk[1:].isalpha():
-                found = (SPACE_MARK + chunk[1:],)  # a plain word
-            elif any(s in chunk for s in self._special):
-                words[chunk] = self._whole(chunk)
-                found = (chunk,)
-            else:
-                found = [word for word, _ in split(chunk)]
-            parts.append(found)
-            for word in found:
-                words.setdefault(word, None)
-        tokenize = self._tokenizer.model.tokenize
-        for word, ids in words.items():
-            if ids is None:
-                words[word] = array("I", [t.id for t in tokenize(word)]).tobytes()
-        return [b"".join([words[w] for w in found]) for found in parts]
+        """Encode chunks as one text and cut its ids where the chunks begin.
+
+        That needs chunks that start a word and have no white space at either end;
+        the others, and those with special tokens, are encoded on their own.
+        """
+        joined = "".join(chunks)
+        special = [s for s in self._special if s in joined]
+        alone = [c[:1] != " " or c[-1:].isspace() or c[1:2].isspace() or any(s in c for s in special) for c in chunks]
+        together = [c for c, a in zip(chunks, alone) if not a]
+        found = self._tokenizer.encode("".join(together), add_special_tokens=False)
+        ids = np.asarray(found.ids, "<u4")
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+        edges = np.searchsorted(starts, np.cumsum([0, *map(len, together)])).tolist()
+        data = ids.tobytes()
+        parts = iter([data[4 * a:4 * b] for a, b in zip(edges, edges[1:])])
+        return [self._whole(c) if a else next(parts) for c, a in zip(chunks, alone)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [i for i, t in enumerate(texts) if "  " in t or "\0" in t or t.endswith(" ")
