@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.session import cut_lineage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = cut_lineage) -> DataFrame:
     """The smallest node that each linked node reaches: ``node``, ``root``.
 
     ``links`` has two integer columns. Stars grow in two alternating steps:
     every node passes its smallest neighbour on to its larger neighbours, then
     to its smaller ones, until each component is one star around its smallest
-    node. Steps write to the checkpoint folder. Nodes without a link (or linked
+    node. ``keep`` materialises each step. Nodes without a link (or linked
     only with themselves) are not listed.
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct()
-    links, before = cut_lineage(links), None
+    links, before = keep(links), None
     while True:
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = links.groupBy("a").agg(F.min("b").alias("least"))
         links = (links.join(smallest, "a").select("b", "least").union(smallest.select("a", "least"))
                  .toDF("a", "b").filter("a <> b").distinct())
-        links = cut_lineage(links)
+        links = keep(links)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.toDF("node", "root")

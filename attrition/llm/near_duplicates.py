@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from attrition.llm.components import connected_components
 from attrition.llm.encoding import text_slices
 from attrition.llm.words import UNNAMED, hash_runs, hash_words, mix
-from attrition.session import cut_lineage, number_rows
+from attrition.llm.workspace import Workspace
+from attrition.session import cut_lineage
 from attrition.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -22,7 +24,10 @@ MINIMA = 128          # minima in a signature, 16 bits each
 TREES = 16            # signature orders; each starts at another minimum
 FIRST_DEPTH = 2       # minima that neighbours in an order share at least
 REGION_SETS = 512     # a region with more sets is cut at twice the depth
-MARGIN = 0.13         # estimates of a similarity stay within this distance (3.4 standard deviations)
+ASKING_SETS = 512     # a tile of a region compares about so many sets
+ANSWERING_SETS = 4096  # with about so many others
+LONG_SET = 20_000     # pairs of larger sets are confirmed one by one, to bound a task's memory
+MARGIN = 0.18         # estimates of a similarity stay within this distance (4.7 standard deviations)
 _FACTORS = mix(np.arange(1, 2 * MINIMA + 1, dtype="u8")).astype("u4").reshape(2, MINIMA)
 
 
@@ -51,20 +56,21 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def _sketch(docs: DataFrame) -> DataFrame:
     """Per document: size and digest of its shingle set, and the set's signature.
 
-    ``docs`` has ``key`` (``doc_id`` and ``text_key``) and ``text``.
+    ``docs`` has ``key`` (``id`` and ``text_key``) and ``text``.
     """
-    key = "struct<doc_id:long,text_key:long>"
+    key = docs.schema["key"].dataType
 
     def run(batches):
         for keys, texts in text_slices(batches):
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(keys, pa.struct([("doc_id", pa.int64()), ("text_key", pa.int64())])), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(keys, key_type), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
             ], ["key", "n_shingles", "set_key", "signature"])
 
-    return (docs.mapInArrow(run, f"key {key}, n_shingles long, set_key binary, signature binary")
+    key_type = to_arrow_type(key)
+    return (docs.mapInArrow(run, f"key {key.simpleString()}, n_shingles long, set_key binary, signature binary")
             .select("key.*", "n_shingles", "set_key", "signature"))
 
 
@@ -75,10 +81,10 @@ def _region(depth: int) -> Column:
     return F.xxhash64("tree", F.substring(rotated, 1, 2 * depth))
 
 
-def _sized(members: DataFrame) -> DataFrame:
+def _sized(members: DataFrame, work: Workspace) -> DataFrame:
     """Members of regions with at least two sets, with the region's size."""
     sizes = members.groupBy("region").agg(F.count("*").alias("sets")).filter("sets > 1")
-    return cut_lineage(members.join(sizes, "region"))
+    return work.write(members.join(sizes, "region"))
 
 
 def _whole_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -96,13 +102,18 @@ def _whole_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _alike(signatures: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Estimated similarities within a region; 0 where sizes or estimate rule a link out."""
-    alike = np.empty((len(signatures), len(signatures)), np.float32)
+def _alike(signatures: np.ndarray, sizes: np.ndarray, reps: np.ndarray, similarity: float) -> np.ndarray:
+    """Estimated similarities within a region; 0 where sizes or estimate rule a link out.
+
+    Each pair has a small addition of its own, the same in every region, so that
+    equal estimates are ranked alike everywhere.
+    """
+    alike = np.empty((len(signatures), len(signatures)))
     for row, own in zip(alike, signatures):
         row[:] = (signatures == own).mean(1)
-    alike[np.minimum.outer(sizes, sizes) < similarity * np.maximum.outer(sizes, sizes)] = 0
-    alike[alike < similarity - MARGIN] = 0
+    impossible = (alike < similarity - MARGIN) | (np.minimum.outer(sizes, sizes) < similarity * np.maximum.outer(sizes, sizes))
+    alike += mix((reps[:, None] ^ reps).view("u8")) / (2.0 ** 64 * 2 * MINIMA)
+    alike[impossible] = 0
     return alike
 
 
@@ -124,20 +135,17 @@ def strongest_links(alike: np.ndarray) -> np.ndarray:
     return np.array(links, int).reshape(-1, 2)
 
 
-def links_between(alike: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """All possible links between sets of different groups."""
-    return np.argwhere(np.triu((alike > 0) & (groups[:, None] != groups[None, :]), 1))
-
-
-def _neighbours(sets: DataFrame) -> DataFrame:
-    """Sets by the regions of the forest that they share: ``region``, ``rep``.
+def _neighbours(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Sets by the regions of the forest that they share.
 
-    A region has at most ``REGION_SETS`` sets. Of more sets that are equal in
-    every minimum, each makes a region of its own with the smallest one.
+    Returns all regions at the first depth (``region``, ``rep``, ``tree``, ``sets``), and
+    small ones (``region``, ``rep``): of at most ``REGION_SETS`` sets, cut deeper where
+    needed. Of more sets that are equal in every minimum, each makes a region of
+    its own with the smallest one.
     """
     signed = sets.select("rep", "signature")
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    members = _sized(signed.select("rep", "signature", trees.alias("tree")).select("rep", "tree", _region(FIRST_DEPTH).alias("region")))
+    first = members = _sized(signed.select("rep", "signature", trees.alias("tree")).select("rep", "tree", _region(FIRST_DEPTH).alias("region")), work)
     depth, regions = FIRST_DEPTH, []
     while True:
         regions.append(members.filter(F.col("sets") <= REGION_SETS).select("region", "rep"))
@@ -151,52 +159,171 @@ def _neighbours(sets: DataFrame) -> DataFrame:
             regions += [spokes.select(pair, "rep"), spokes.select(pair, F.col("hub").alias("rep"))]
             break
         depth *= 2
-        members = _sized(crowded.select("rep", "tree").join(signed, "rep").select("rep", "tree", _region(depth).alias("region")))
+        members = _sized(crowded.select("rep", "tree").join(signed, "rep").select("rep", "tree", _region(depth).alias("region")), work)
+
+    return first, reduce(DataFrame.union, regions)
+
+
+def _regions_of(table: pa.Table) -> Iterator[tuple[int, int]]:
+    """Where each region of a sorted table begins and ends."""
+    region = table.column(0).to_numpy()
+    edges = np.flatnonzero(np.append(True, region[1:] != region[:-1])).tolist() + [len(region)]
+    return zip(edges[:-1], edges[1:])
+
+
+def _signatures(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, MINIMA)
+
+
+def _pairs(found: list[tuple]) -> pa.RecordBatch:
+    """Pairs with the place (``tile``) where their texts are compared together."""
+    tile, a, b, size = (np.concatenate([np.empty(0, "i8"), *part]) for part in (zip(*found) if found else [[]] * 4))
+    apart = mix((a ^ b).view("u8")).view("i8")
+    tile = np.where(size > LONG_SET, apart, tile)
+    return pa.RecordBatch.from_arrays([pa.array(tile), pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["tile", "a", "b"])
+
+
+def _strongest_pairs(neighbours: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The strongest possible links of every small region: ``tile``, ``a``, ``b``."""
+
+    def compare(batches):
+        for table in _whole_regions(batches):
+            region, rep, size = (table.column(i).to_numpy() for i in range(3))
+            signatures, found = _signatures(table.column(3)), []
+            for start, end in _regions_of(table):
+                here = slice(start, end)
+                links = strongest_links(_alike(signatures[here], size[here], rep[here], similarity)) + start
+                found.append((region[links[:, 0]], rep[links[:, 0]], rep[links[:, 1]], size[links[:, 0]]))
+            yield _pairs(found)
+
+    return (neighbours.join(sets.select("rep", "n_shingles", "signature"), "rep").select("region", "rep", "n_shingles", "signature")
+            .repartition("region").sortWithinPartitions("region").mapInArrow(compare, "tile long, a long, b long")
+            .groupBy("a", "b").agg(F.min("tile").alias("tile")).select("tile", "a", "b"))
 
-    return reduce(DataFrame.union, regions)
 
+def _tiles(first: DataFrame, roots: DataFrame) -> DataFrame:
+    """Regions in which several groups meet, dealt to tiles of bounded size.
 
-def _candidates(neighbours: DataFrame, sets: DataFrame, similarity: float, roots: DataFrame | None = None) -> DataFrame:
-    """Pairs to compare in full (``a`` < ``b``): the strongest links of every
-    region or, with ``roots``, all that may link different groups."""
+    In every region the sets outside its largest group ask, and all sets answer.
+    Each asking set meets each answering one in exactly one tile.
+    """
+    members = first.join(roots.toDF("rep", "root"), "rep", "left").select(
+        "region", "tree", "rep", F.coalesce("root", "rep").alias("group"))
+    largest = (members.groupBy("region", "group").agg(F.count("*").alias("n"))
+               .groupBy("region").agg(F.sum("n").alias("sets"), F.max(F.struct("n", "group")).alias("main"))
+               .filter("main.n < sets")
+               .selectExpr("region", "main.group AS main", f"ceil((sets - main.n) / {ASKING_SETS}) AS asking_parts",
+                           f"ceil(sets / {ANSWERING_SETS}) AS answering_parts"))
+    placed = members.join(largest, "region").selectExpr(
+        "*", "group <> main AS minor", "pmod(xxhash64(rep, 1), asking_parts) AS asks_in",
+        "pmod(xxhash64(rep, 2), answering_parts) AS answers_in")
+    answers = "transform(sequence(0L, asking_parts - 1), i -> struct(i AS asking, answers_in AS answering))"
+    asks = "transform(sequence(0L, answering_parts - 1), i -> struct(asks_in AS asking, i AS answering))"
+    return (placed.withColumn("cell", F.explode(F.expr(f"if(minor, array_union({answers}, {asks}), {answers})")))
+            .selectExpr("xxhash64(region, cell.asking, cell.answering) AS tile", "rep", "tree", "group", "minor",
+                        "minor AND cell.asking = asks_in AS asks", "cell.answering = answers_in AS answers"))
+
+
+def _pairs_between(tiles: DataFrame, sets: DataFrame, similarity: float, strongest: bool) -> DataFrame:
+    """Possible links between sets of different groups: ``tile``, ``a``, ``b``.
+
+    With ``strongest``, one for each asking set, other group and tile; else all of them.
+    """
 
     def compare(batches):
         for table in _whole_regions(batches):
-            region, rep, size, group = (table.column(i).to_numpy() for i in range(4))
-            signatures = np.frombuffer(b"".join(table.column(4).to_pylist()), "<u2").reshape(-1, MINIMA)
-            edges, found = np.append(np.flatnonzero(np.diff(region, prepend=region[0] - 1)), len(region)), []
-            for start, end in zip(edges[:-1], edges[1:]):
-                if between and (group[start:end] == group[start]).all():
-                    continue
-                alike = _alike(signatures[start:end], size[start:end], similarity)
-                pairs = links_between(alike, group[start:end]) if between else strongest_links(alike)
-                found.append(np.sort(rep[start:end][pairs], axis=1))
-            found = np.concatenate([np.empty((0, 2), "i8"), *found])
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-    between = roots is not None
-    signed = sets.withColumn("group", F.col("rep")) if roots is None else (
-        sets.join(roots, sets["rep"] == roots["node"], "left").withColumn("group", F.coalesce("root", "rep")))
-    return (neighbours.join(signed, "rep").select("region", "rep", "n_shingles", "group", "signature")
-            .repartition("region").sortWithinPartitions("region", "rep").mapInArrow(compare, "a long, b long").distinct())
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
+            tile, rep, tree, group, minor, asks, answers, size = (
+                table.column(i).to_numpy() for i in range(8))
+            signatures, found = _signatures(table.column(8)), []
+            for start, end in _regions_of(table):
+                others = start + np.flatnonzero(answers[start:end])
+                theirs, before = signatures[others], int(tree[start])
+                for i in (start + np.flatnonzero(asks[start:end])).tolist():
+                    equal = theirs == signatures[i]
+                    alike = equal.mean(1)
+                    possible = (alike >= similarity - MARGIN) & (group[others] != group[i]) & (~minor[others] | (rep[others] > rep[i]))
+                    possible &= np.minimum(size[others], size[i]) >= similarity * np.maximum(size[others], size[i])
+                    # Sets that share a region of an earlier order meet there.
+                    possible &= ~equal.reshape(len(others), TREES, -1)[:, :before, :FIRST_DEPTH].all(2).any(1)
+                    to = np.flatnonzero(possible)
+                    if strongest and len(to) > 1:
+                        to = to[np.argsort(-alike[to], kind="stable")]
+                        to = to[np.unique(group[others[to]], return_index=True)[1]]
+                    if len(to):
+                        to = others[to]
+                        found.append((tile[to], np.full(len(to), rep[i]), rep[to], size[to]))
+            yield _pairs(found)
+
+    return (tiles.join(sets.select("rep", "n_shingles", "signature"), "rep")
+            .select("tile", "rep", "tree", "group", "minor", "asks", "answers", "n_shingles", "signature")
+            .repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "tile long, a long, b long"))
+
+
+def _confirmed(pairs: DataFrame, keyed: DataFrame, similarity: float, work: Workspace) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough: ``a``, ``b``.
+
+    A text travels once to each tile in which it has pairs, not once for each pair.
+    """
     percent = round(100 * similarity)
 
     def confirm(batches):
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
-                left, right = (shingle_sets(rows.column(i).to_pylist()) for i in (2, 3))
-                shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right)])
-                union = np.array([len(a) + len(b) for a, b in zip(left, right)]) - shared
-                yield rows.select([0, 1]).filter(pa.array(100 * shared >= percent * union))
-
-    left, right = texts.toDF("a", "left_text"), texts.toDF("b", "right_text")
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text")
-            .mapInArrow(confirm, "a long, b long"))
+        for table in _whole_regions(batches):
+            tile, rep = table.column(0).to_numpy().tolist(), table.column(1).to_numpy().tolist()
+            sets = [s for _, texts in text_slices(table.select([1, 3]).to_batches()) for s in shingle_sets(texts)]
+            place = {key: i for i, key in enumerate(zip(tile, rep))}
+            begin = np.cumsum([0, *map(len, sets)])
+            numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            numbers = [numbers[start:end] for start, end in zip(begin[:-1], begin[1:])]
+            own, a, b = np.zeros(begin[-1], bool), [], []
+            for i, others in enumerate(table.column(2).to_pylist()):
+                own[numbers[i]] = True
+                for other in others:
+                    theirs = numbers[place[tile[i], other]]
+                    shared = int(np.count_nonzero(own[theirs]))
+                    if 100 * shared >= percent * (len(numbers[i]) + len(theirs) - shared):
+                        a.append(rep[i])
+                        b.append(other)
+                own[numbers[i]] = False
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    ends = work.write(pairs.select("tile", F.col("a").alias("text_key"), F.col("b").alias("other"))
+                      .union(pairs.select("tile", "b", F.lit(None).cast("long")))
+                      .groupBy("tile", "text_key").agg(F.collect_list("other").alias("others")))
+    texts = (keyed.select("key.text_key", "text").join(ends.select("text_key").distinct(), "text_key", "left_semi")
+             .dropDuplicates(["text_key"]))
+    return work.write(ends.join(texts, "text_key").select("tile", "text_key", "others", "text")
+                      .repartition("tile").sortWithinPartitions("tile").mapInArrow(confirm, "a long, b long"))
+
+
+def _linked(docs: DataFrame, identity: Column, text_col: str, similarity: float, work: Workspace) -> DataFrame:
+    """Every row's ``id``, ``text_key``, ``n_shingles`` and ``root``, which linked texts share.
+
+    ``root`` is null for texts without words.
+    """
+    text = F.col(text_col).cast("string")
+    keyed = docs.select(F.struct(identity.alias("id"), F.xxhash64(text).alias("text_key")).alias("key"), text.alias("text"))
+    sketches = work.write(_sketch(keyed))
+    # The hash of one of its texts stands for a set: ids may be missing or repeated.
+    sets = work.write(sketches.filter("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("text_key").alias("rep"), F.max("text_key").alias("last"), F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature")))
+    first, neighbours = _neighbours(sets, work)
+    links = _confirmed(work.write(_strongest_pairs(neighbours, sets, similarity)), keyed, similarity, work)
+    roots = connected_components(links, work.write)
+    for strongest in (True, False):
+        tiles = work.write(_tiles(first, roots))
+        pairs = work.write(_pairs_between(tiles, sets, similarity, strongest))
+        if pairs.isEmpty():
+            break
+        bridges = _confirmed(pairs, keyed, similarity, work)
+        if not bridges.isEmpty():
+            roots = connected_components(roots.union(bridges), work.write)
+    # Only texts that are not their own root need to look it up.
+    shared = sets.join(roots, sets["rep"] == roots["node"], "left").select(
+        "set_key", F.coalesce("root", "rep").alias("root"), "last").filter("root <> last")
+    alone = F.when(F.col("set_key").isNotNull(), F.col("text_key"))
+    return sketches.drop("signature").join(shared.drop("last"), "set_key", "left").select(
+        "id", "text_key", "n_shingles", F.coalesce("root", alone).alias("root"))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id",
@@ -210,54 +337,45 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str
     (the smallest id of the group) and ``kept`` (the document has that id).
 
     Equal sets are one set from the start. Candidates are sets that share the
-    first minima in one of several signature orders; crowded regions of an order
-    are cut deeper until they are small. The strongest links of each region are
-    confirmed on full sets first, then all that may join the groups so found.
+    first minima in one of several signature orders. Crowded regions of an order
+    are cut deeper until they are small, and the strongest links of each region are
+    confirmed on full sets. Then the whole regions are searched, in tiles, for links
+    between the groups so found; so no link is lost in a crowded region.
 
     Ids are integers; a null id counts as the largest. Texts without words, null
     ones too, are groups of their own. Rows without an id or under the same one
     are compared each by its own text. An empty table gives no rows.
     """
-    text = F.col(text_col).cast("string")
-    keyed = docs.select(F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(UNNAMED)).alias("doc_id"),
-                                 F.xxhash64(text).alias("text_key")).alias("key"), text.alias("text"))
-    sketches = cut_lineage(_sketch(keyed))
-    # The hash of one of its texts stands for a set: ids may be missing or repeated.
-    sets = cut_lineage(sketches.filter("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("text_key").alias("rep"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("signature").alias("signature")))
-    neighbours = cut_lineage(_neighbours(sets))
-    pairs = cut_lineage(_candidates(neighbours, sets, similarity))
-    # Whatever may be linked has a strongest link, so these texts do for both rounds.
-    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("text_key")
-    texts = cut_lineage(keyed.select("key.text_key", "text").join(involved, "text_key", "left_semi").dropDuplicates(["text_key"]))
-    links = cut_lineage(_confirmed(pairs, texts, similarity))
-    roots = connected_components(links)
-    bridges = cut_lineage(_confirmed(_candidates(neighbours, sets, similarity, roots), texts, similarity))
-    if not bridges.isEmpty():
-        roots = connected_components(roots.union(bridges))
-    groups = sets.join(roots, sets["rep"] == roots["node"], "left").select(
-        "set_key", "least_id", F.coalesce("root", "rep").alias("root"))
-    smallest = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    groups = groups.join(smallest, "root").select("set_key", "component_id")
-    named = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return named.select(F.nullif("doc_id", F.lit(UNNAMED)).alias("doc_id"), "n_shingles",
-                        F.nullif(component, F.lit(UNNAMED)).alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    with Workspace(docs.sparkSession) as work:
+        identity = F.coalesce(F.col(id_col).cast("long"), F.lit(UNNAMED))
+        rows = work.write(_linked(docs, identity, text_col, similarity, work))
+        groups = rows.filter("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("least"), F.max("id").alias("last"))
+        component = F.coalesce("least", "id")
+        return cut_lineage(rows.join(groups.filter("least < last").drop("last"), "root", "left").select(
+            F.nullif("id", F.lit(UNNAMED)).alias("doc_id"), "n_shingles",
+            F.nullif(component, F.lit(UNNAMED)).alias("component_id"), (component == F.col("id")).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """One row of each group of near-duplicates, with all its columns: that with the smallest id.
 
-    Rows are told apart even without an id or under the same one.
+    A null id counts as the largest. Of rows that share both id and text, one stays.
+    Rows without words all stay.
     """
-    rows = number_rows(docs)
-    groups = group_near_duplicates(rows, similarity, "_row", text_col).select(F.col("doc_id").alias("_row"), "component_id")
-    place = F.struct(F.isnull("id").alias("unnamed"), "id", "_row")
-    kept = (groups.join(rows.select("_row", F.col(id_col).alias("id")), "_row")
-            .groupBy("component_id").agg(F.min(place).alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    identity, text_key = F.col(id_col), F.xxhash64(F.col(text_col).cast("string"))
+    with Workspace(docs.sparkSession) as work:
+        rows = work.write(_linked(docs, identity, text_col, similarity, work)).filter("root IS NOT NULL")
+        place = F.struct(F.isnull("id").alias("unnamed"), "id", "text_key")
+        groups = rows.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("rows")).filter("rows > 1")
+        # What becomes of the rows under each id and text: most keys are not listed, and their rows stay.
+        verdicts = cut_lineage(rows.join(groups, "root").groupBy("id", "text_key").agg(
+            F.first(place == F.col("first")).alias("stays"), F.count("*").alias("rows")).filter("NOT stays OR rows > 1"))
+    judged = docs.select(F.struct("*").alias("row"), identity.alias("id"), text_key.alias("text_key")).alias("docs").join(
+        verdicts.alias("verdicts"), F.expr("docs.id <=> verdicts.id AND docs.text_key = verdicts.text_key"), "left")
+    once = judged.filter("stays IS NULL").select("row.*")
+    repeated = judged.filter("stays").select("row", "docs.id", "docs.text_key").dropDuplicates(["id", "text_key"])
+    return once.union(repeated.select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,6 +60,30 @@ def test_equals_brute_force(spark, monkeypatch, region_sets):
     assert near.drop_near_duplicates(docs).count() == len({c for _, c in got.values()})
 
 
+def test_links_within_common_text(spark, monkeypatch):
+    """Texts that share most of their words; only the planted pairs are similar enough."""
+    for name, limit in {"REGION_SETS": 16, "ASKING_SETS": 100, "ANSWERING_SETS": 150}.items():
+        monkeypatch.setattr(near, name, limit)
+    rng = random.Random(3)
+    common, rows = [f"common{i}" for i in range(204)], []
+    for i in range(700):
+        own = [f"w{rng.random()}" for _ in range(50)]
+        rows.append((i, " ".join(common + own)))
+        if i % 20 == 0:  # 216 of 284 shingles shared: a similarity of 0.7606
+            rows.append((1000 + i, " ".join(common + own[:16] + [f"w{rng.random()}" for _ in range(34)])))
+    got = {r.doc_id: r.component_id for r in near.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - 1000 if i >= 1000 else i for i, _ in rows}
+
+
+def test_one_row_of_each_group_stays(spark):
+    docs = spark.createDataFrame(
+        [("b", "a b c d e f", 1), ("a", "A b c d e f", 2), ("a", "A b c d e f", 3), (None, "a b c d e f", 4), (None, "alone", 5),
+         ("c", None, 6), ("c", None, 7), (None, "", 8)], "doc_id string, text string, row int")
+    assert sorted((r.doc_id or "-", r.text or "-") for r in near.drop_near_duplicates(docs).collect()) == [
+        ("-", "-"), ("-", "alone"), ("a", "A b c d e f"), ("c", "-"), ("c", "-")]
+    assert near.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_missing_ids_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "alone")],
                                  "doc_id long, text string")
