@@ -20,17 +20,18 @@ def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame
     only with themselves) are not listed.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct()
-    links, before = keep(links), None
-    while True:
+    links = keep(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct())
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        links = both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        links = both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         smallest = links.groupBy("a").agg(F.min("b").alias("least"))
-        links = (links.join(smallest, "a").select("b", "least").union(smallest.select("a", "least"))
-                 .toDF("a", "b").filter("a <> b").distinct())
-        links = keep(links)
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.toDF("node", "root")
-        before = now
+        links = keep(links.join(smallest, "a").select("b", "least").union(smallest.select("a", "least"))
+                     .toDF("a", "b").filter("a <> b").distinct())
+    return links.toDF("node", "root")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one, which has none itself."""
+    ends = links.selectExpr("a AS node", "1 AS down", "0 AS up").union(links.selectExpr("b", "0", "1"))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).filter("down + up > 1 AND down > 0").isEmpty()

@@ -260,9 +260,10 @@ def _pairs_between(tiles: DataFrame, sets: DataFrame, similarity: float, stronge
 
 
 def _confirmed(pairs: DataFrame, keyed: DataFrame, similarity: float, work: Workspace) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough: ``a``, ``b``.
+    """Links that join all sets joined by pairs with similar enough full sets: ``a``, ``b``.
 
     A text travels once to each tile in which it has pairs, not once for each pair.
+    Pairs that a task has joined already are not compared.
     """
     percent = round(100 * similarity)
 
@@ -274,17 +275,26 @@ def _confirmed(pairs: DataFrame, keyed: DataFrame, similarity: float, work: Work
             begin = np.cumsum([0, *map(len, sets)])
             numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
             numbers = [numbers[start:end] for start, end in zip(begin[:-1], begin[1:])]
-            own, a, b = np.zeros(begin[-1], bool), [], []
+            own, root = np.zeros(begin[-1], bool), {key: key for key in rep}
+
+            def root_of(key):
+                while root[key] != key:
+                    root[key] = key = root[root[key]]
+                return key
+
             for i, others in enumerate(table.column(2).to_pylist()):
                 own[numbers[i]] = True
                 for other in others:
+                    low, high = sorted((root_of(rep[i]), root_of(other)))
+                    if low == high:
+                        continue
                     theirs = numbers[place[tile[i], other]]
                     shared = int(np.count_nonzero(own[theirs]))
                     if 100 * shared >= percent * (len(numbers[i]) + len(theirs) - shared):
-                        a.append(rep[i])
-                        b.append(other)
+                        root[high] = low
                 own[numbers[i]] = False
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            joined = [key for key in root if root[key] != key]
+            yield pa.RecordBatch.from_arrays([pa.array(joined, pa.int64()), pa.array([root_of(key) for key in joined], pa.int64())], ["a", "b"])
 
     ends = work.write(pairs.select("tile", F.col("a").alias("text_key"), F.col("b").alias("other"))
                       .union(pairs.select("tile", "b", F.lit(None).cast("long")))
