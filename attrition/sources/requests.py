@@ -18,20 +18,16 @@ REQUEST_TYPES = {name: ("int" if name in REQUEST_INTEGER_INPUTS else "double")
                  for name in SCORING_INPUTS}
 
 
-def _field(low: Column, keys: Column, name: str) -> tuple[Column, Column]:
-    """(reason or NULL, typed value) for one input of a lower-cased payload."""
-    count = F.size(keys) - F.size(F.array_remove(keys, F.lit(name)))
-    raw = F.get_json_object(low, f"$.{name}")
-    text = F.trim(raw, F.lit(WHITE_SPACE))
-    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    if REQUEST_TYPES[name] == "int":
-        value = F.when(number == F.floor(number), number.try_cast("int"))
-    else:
-        value = number
-    reason = (F.when(count > 1, F.lit(f"duplicate:{name}"))
-              .when((count == 0) | raw.isNull(), F.lit(f"missing:{name}"))
-              .when(value.isNull(), F.lit(f"invalid:{name}")))
-    return reason, value
+def _number(text: Column) -> Column:
+    """The number that a field's text stands for, or NULL."""
+    text = F.trim(text, F.lit(WHITE_SPACE))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def _typed(name: str) -> Column:
+    """The number in column ``name`` as that input's type, or NULL."""
+    value = F.col(name)
+    return F.when(value == F.floor(value), value.try_cast("int")) if REQUEST_TYPES[name] == "int" else value
 
 
 def _is_one_object(payload: Column) -> Column:
@@ -39,38 +35,46 @@ def _is_one_object(payload: Column) -> Column:
 
     JSON functions stop reading where a value ends. What follows the object would have
     to close an array to pass as the only entry of one, and to close an object to pass
-    as the only value of one; no text does both.
+    as the only value of one; no text does both. Without a closing bracket, only the
+    first has to be ruled out.
     """
     entry = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
     value = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), payload, F.lit("}")))) == 1
-    return F.ltrim(payload, F.lit(WHITE_SPACE)).startswith("{") & F.coalesce(entry & value, F.lit(False))
+    return F.ltrim(payload, F.lit(WHITE_SPACE)).startswith("{") & F.coalesce(
+        entry & (~F.contains(payload, F.lit("]")) | value), F.lit(False))
 
 
 def coerce_records(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """request_id, received_at, accepted, reason and the ten typed inputs.
 
-    Keys match case-insensitively, so the payload is lower-cased once (this
-    leaves numbers, null and decimal text unchanged) and each input is read
-    by a fixed path. Rejected rows keep a reason (the first failing input in
-    contract order, or 'malformed' when the payload is not a JSON object) and
-    NULL values.
+    Keys match case-insensitively, so the payload is lower-cased (this leaves
+    numbers, null and decimal text unchanged), and all inputs are read from it in
+    one pass. Rejected rows keep a reason (the first failing input in contract
+    order, or 'malformed' when the payload is not a JSON object) and NULL values.
     """
-    keep = keep or []
-    low = F.lower(F.col("payload"))
-    keys = F.json_object_keys(low)
-    is_object = _is_one_object(low) & keys.isNotNull()
-    staged = spread(requests).select("request_id", "received_at", *keep,
-                                     is_object.alias("_obj"), keys.alias("_keys"),
-                                     low.alias("_low"))
-    parts = {name: _field(F.col("_low"), F.col("_keys"), name) for name in SCORING_INPUTS}
-    reason = F.when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("malformed")).otherwise(
-        F.coalesce(*[parts[n][0] for n in SCORING_INPUTS]))
-    parsed = F.struct(reason.alias("reason"), *[parts[n][1].alias(n) for n in SCORING_INPUTS])
-    staged = staged.select("request_id", "received_at", *keep, parsed.alias("_p"))
-    accepted = F.col("_p.reason").isNull()
-    return staged.select("request_id", "received_at", *keep, accepted.alias("accepted"),
-                         F.col("_p.reason").alias("reason"),
-                         *[F.when(accepted, F.col(f"_p.{n}")).alias(n) for n in SCORING_INPUTS])
+    keep = ["request_id", "received_at", *(keep or [])]
+    low, keys = F.col("_low"), F.col("_keys")
+    # Null: no object; empty: every key is there once at most.
+    repeated = F.when(_is_one_object(low) & keys.isNotNull(), F.when(
+        F.size(F.array_distinct(keys)) == F.size(keys), F.array().cast("array<string>")).otherwise(
+        F.filter(F.array(*[F.lit(n) for n in SCORING_INPUTS]), lambda n: F.size(F.filter(keys, lambda k: k == n)) > 1)))
+    # The texts come out of a generator, so what uses them never parses the payload again.
+    fields = spread(requests).select(*keep, F.lower("payload").alias("_low")).select(
+        *keep, "_low", F.json_object_keys(low).alias("_keys")).select(
+        *keep, repeated.alias("_repeated"), F.json_tuple(low, *SCORING_INPUTS).alias(*SCORING_INPUTS))
+    numbers = fields.select(*keep, "_repeated", *[F.col(n).isNull().alias(f"_{n}_missing") for n in SCORING_INPUTS],
+                            *[_number(F.col(n)).alias(n) for n in SCORING_INPUTS])
+    typed = numbers.select(*[c for c in numbers.columns if c not in SCORING_INPUTS],
+                           *[_typed(n).alias(n) for n in SCORING_INPUTS])
+    failures = [F.when(F.array_contains("_repeated", n), F.lit(f"duplicate:{n}"))
+                .when(F.col(f"_{n}_missing"), F.lit(f"missing:{n}"))
+                .when(F.col(n).isNull(), F.lit(f"invalid:{n}")) for n in SCORING_INPUTS]
+    reason = F.when(F.col("_repeated").isNull(), F.lit("malformed")).otherwise(F.coalesce(*failures))
+    # Another generator, so that a filter on the outcome does not repeat the checks.
+    judged = typed.select(*keep, F.inline(F.array(F.struct(reason.alias("reason"), *SCORING_INPUTS))))
+    accepted = F.col("reason").isNull()
+    return judged.select(*keep, accepted.alias("accepted"), "reason",
+                         *[F.when(accepted, F.col(n)).alias(n) for n in SCORING_INPUTS])
 
 
 def decode_categories(records: DataFrame) -> DataFrame:

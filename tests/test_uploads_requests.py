@@ -59,6 +59,15 @@ def test_requests_on_table(spark, small_dir):
         assert r.geography == names.get(r.geography_code)
 
 
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_do_not_parse_payloads_again(spark, small_dir):
+    plan = _optimized(Q.decode_categories_job(spark, small_dir))
+    assert plan.count("json_tuple(") == 1 and "get_json_object(" not in plan
+
+
 def test_upload_check_matches_sql(spark, medium_dir):
     assert_matches(B.upload_column_check_job(spark, medium_dir), medium_dir, B.UPLOAD_CHECK_SQL)
 
