@@ -68,6 +68,10 @@ def test_filters_do_not_parse_payloads_again(spark, small_dir):
     assert plan.count("json_tuple(") == 1 and "get_json_object(" not in plan
 
 
+def test_each_number_is_checked_once(spark, small_dir):
+    assert _optimized(Q.coerce_records_job(spark, small_dir)).count("RLIKE(") == len(INPUTS)
+
+
 def test_upload_check_matches_sql(spark, medium_dir):
     assert_matches(B.upload_column_check_job(spark, medium_dir), medium_dir, B.UPLOAD_CHECK_SQL)
 
