@@ -70,6 +70,13 @@ def test_only_new_and_earlier_copies_pass(spark, out_dir):
     assert sorted(passed, key=str) == sorted(want, key=str)
 
 
+def test_each_batch_writes_one_file_a_date(spark, out_dir):
+    job = S.RequestScoringStream(spark, None, out_dir)
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "date_add(DATE'2024-01-01', int(id % 3)) AS day", "0L AS batch_id")
+    job._write(rows, "scored", ["day", "batch_id"])
+    assert len(spark.read.parquet(job.paths.table("scored")).inputFiles()) == 3
+
+
 def test_stream_job_on_table(spark, small_dir):
     out = S.score_request_stream_job(spark, small_dir)
     assert out.columns == S.SCORED_COLUMNS
