@@ -130,6 +130,23 @@ def _packed(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def gaps(keys: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them, all lowest bytes first.
+
+    Steps are small, so their highest bytes are zeros in a row, which a compressed shuffle hardly stores.
+    """
+    return np.diff(keys, prepend=keys.dtype.type(0)).view("u1").reshape(-1, keys.itemsize).T.tobytes()
+
+
+def from_gaps(data: bytes, kind: str) -> np.ndarray:
+    steps = np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy()
+    return steps.view(kind).ravel().cumsum(dtype=kind)
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
+    return np.concatenate([from_gaps(data, kind) for data in column.to_pylist()])
+
+
 def train(texts: DataFrame, text_col: str = "text", bits: int = BITS, part_chars: int = PART_CHARS) -> NgramModel:
     """Count all words, pairs and triples of words of ``texts`` and put them in the filter.
 
@@ -152,16 +169,17 @@ def train(texts: DataFrame, text_col: str = "text", bits: int = BITS, part_chars
                 keys, counts = _sum_by_key(keys, np.ones(len(keys), np.int64))
                 columns += [keys, counts.astype("<i4"), np.searchsorted(_part(keys, n_parts), np.arange(n_parts + 1))]
             words, word_counts, word_edges, grams, gram_counts, gram_edges = columns
-            grams = _within_part(grams)
-            sent = [(p, words[a:b].tobytes(), word_counts[a:b].tobytes(), grams[c:d].tobytes(), gram_counts[c:d].tobytes())
+            order = np.argsort(_part(grams, n_parts) << 32 | _within_part(grams).astype(np.int64))
+            grams, gram_counts = _within_part(grams)[order], gram_counts[order]
+            sent = [(p, gaps(words[a:b]), word_counts[a:b].tobytes(), gaps(grams[c:d]), gram_counts[c:d].tobytes())
                     for p, (a, b, c, d) in enumerate(zip(word_edges, word_edges[1:], gram_edges, gram_edges[1:])) if a < b or c < d]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*sent), [pa.int64(), *[pa.binary()] * 4])],
                 ["part", "words", "word_counts", "grams", "gram_counts"])
 
     def build(table: pa.Table) -> pa.Table:
-        words, word_counts = _sum_by_key(_packed(table["words"], "<u8"), _packed(table["word_counts"], "<i4"))
-        grams, gram_counts = _sum_by_key(_packed(table["grams"], "<u4"), _packed(table["gram_counts"], "<i4"))
+        words, word_counts = _sum_by_key(_unpacked(table["words"], "<u8"), _packed(table["word_counts"], "<i4"))
+        grams, gram_counts = _sum_by_key(_unpacked(table["grams"], "<u4"), _packed(table["gram_counts"], "<i4"))
         real = words != START
         return pa.table({"part": table["part"][:1], "words": [words.tobytes()], "word_counts": [word_counts.astype("<i8").tobytes()],
                          "filter": [build_filter(grams, gram_counts, bits)],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -86,3 +87,14 @@ def test_scores_outlive_the_model(spark, small_dir):
     assert len(rows) == spark.read.parquet(f"{small_dir}/documents.parquet").count() and len({r.train_tokens for r in rows}) == 1
     # Context tells more about texts that the model has not seen than their words alone.
     assert 0.1 < len(held_out) / len(rows) < 0.3 and sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_sorted_hashes_shrink_and_come_back():
+    for kind in ("<u4", "<u8"):
+        top = np.iinfo(kind).max
+        keys = np.sort(np.random.default_rng(4).integers(top, size=20_000, dtype=kind, endpoint=True))
+        keys[-2:] = top
+        data = L.gaps(keys)
+        assert np.array_equal(L.from_gaps(data, kind), keys)
+        assert len(zlib.compress(data, 1)) < 0.85 * len(zlib.compress(keys.tobytes(), 1))
+    assert len(L.from_gaps(L.gaps(keys[:0]), "<u8")) == 0
