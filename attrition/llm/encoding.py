@@ -22,6 +22,8 @@ CACHED_CHUNKS = 500_000
 SPACE_MARK = "\u0120"
 # A space between two other white-space characters.
 SPACE_BETWEEN = re.compile(r" (?<=\s )(?=\s)")
+# A letter and the punctuation mark after it, where a word always ends.
+WORD_END = r"([A-Za-z\x{00c0}-\x{00d6}\x{00d8}-\x{00f6}\x{00f8}-\x{02af}\x{0400}-\x{0481}])([!-&(-/:-@\[-`{-~])"
 # Bytes of text handled at once in a task.
 SLICE_BYTES = 4_000_000
 
@@ -35,32 +37,35 @@ class ChunkCache:
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """Ids of each text, given as its list of chunks."""
+    def find(self, distinct: Iterable[str]) -> dict[str, bytes]:
+        """A table that holds the ids of the given chunks, among others."""
         if len(self._recent) > self._limit:
             self._older, self._recent = self._recent, {}
         recent, older = self._recent, self._older
-        new: set[str] = set()
-        for chunks in texts:
-            new.update(chunks)
-        new.difference_update(recent)
         unseen = []
-        for chunk in new:
-            ids = older.get(chunk)
-            if ids is None:
-                unseen.append(chunk)
-            else:
-                recent[chunk] = ids
+        for chunk in distinct:
+            if chunk not in recent:
+                ids = older.get(chunk)
+                if ids is None:
+                    unseen.append(chunk)
+                else:
+                    recent[chunk] = ids
         recent.update(zip(unseen, self._encode(unseen)))
-        return [b"".join(map(recent.__getitem__, chunks)) for chunks in texts]
+        return recent
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of each text, given as its list of chunks."""
+        known = self.find(set().union(*texts))
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in texts]
 
 
 class ByteLevelEncoder:
     """A byte-level ``tokenizers`` file, without special tokens added.
 
-    A single space starts the token of the word after it, so text can be cut
-    before each space. Runs of spaces and a space at the end are tokens of
-    their own; texts that have them are encoded in one piece. So are texts with a
+    A single space starts the token of the word after it, and no token spans a
+    letter and a punctuation mark after it, so text can be cut before either.
+    Runs of spaces and a space at the end are tokens of their own; texts that have
+    them are encoded in one piece. So are texts with special tokens, and those with a
     space between other white space, if the vocabulary has tokens for that.
     """
 
@@ -74,7 +79,10 @@ class ByteLevelEncoder:
         self._cache = ChunkCache(self._encode_chunks)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._mixed_space = any(SPACE_MARK in t[1:] and set(t) != {SPACE_MARK} for t in self._tokenizer.get_vocab())
+        names = {i: t for t, i in self._tokenizer.get_vocab().items()}
+        self._mixed_space = any(SPACE_MARK in t[1:] and set(t) != {SPACE_MARK} for t in names.values())
+        # A byte-level token is written with one character for each of its bytes.
+        self._bytes = np.array([len(names.get(i, "")) for i in range(max(names) + 1)])
 
     def _whole(self, text: str) -> bytes:
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -83,30 +91,40 @@ class ByteLevelEncoder:
         """Encode chunks as one text and cut its ids where the chunks begin.
 
         That needs chunks that start a word and have no white space at either end;
-        the others, and those with special tokens, are encoded on their own.
+        the others are encoded on their own.
         """
-        joined = "".join(chunks)
-        special = [s for s in self._special if s in joined]
-        alone = [c[:1] != " " or c[-1:].isspace() or c[1:2].isspace() or any(s in c for s in special) for c in chunks]
+        alone = [c[:1] != " " or c[-1:].isspace() or c[1:2].isspace() for c in chunks]
         together = [c for c, a in zip(chunks, alone) if not a]
-        found = self._tokenizer.encode("".join(together), add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast(["".join(together)], add_special_tokens=False)[0]
         ids = np.asarray(found.ids, "<u4")
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
-        edges = np.searchsorted(starts, np.cumsum([0, *map(len, together)])).tolist()
-        data = ids.tobytes()
-        parts = iter([data[4 * a:4 * b] for a, b in zip(edges, edges[1:])])
+        ends = np.cumsum([0, *self._bytes[ids]])
+        begins = np.cumsum([0, *pc.binary_length(pa.array(together, pa.large_string())).to_numpy()])
+        edges = np.searchsorted(ends, begins)
+        if edges[-1] != len(ids) or (ends[edges] != begins).any():  # bytes that the vocabulary lacks
+            return list(map(self._whole, chunks))
+        data, edges = ids.tobytes(), (4 * edges).tolist()
+        parts = iter([data[a:b] for a, b in zip(edges, edges[1:])])
         return [self._whole(c) if a else next(parts) for c, a in zip(chunks, alone)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [i for i, t in enumerate(texts) if "  " in t or "\0" in t or t.endswith(" ")
-                 or self._mixed_space and SPACE_BETWEEN.search(t)]
-        chunks = [t.replace(" ", "\0 ").split("\0") for t in texts]
-        for i in whole:
-            chunks[i] = []
-        out = self._cache.encode(chunks)
-        for i in whole:
-            out[i] = self._whole(texts[i])
-        return out
+        """Ids of each text, as little-endian unsigned 32-bit bytes."""
+        whole = {i: self._whole(t) for i, t in enumerate(texts)
+                 if "  " in t or "\0" in t or t.endswith(" ") or any(s in t for s in self._special)
+                 or self._mixed_space and SPACE_BETWEEN.search(t)}
+        marked = pc.replace_substring(
+            pa.array(["" if i in whole else t for i, t in enumerate(texts)], pa.large_string()), " ", "\0 ")
+        cut = pc.split_pattern(pc.replace_substring_regex(marked, WORD_END, "\\1\0\\2"), "\0")
+        chunks = cut.flatten().dictionary_encode()
+        distinct = chunks.dictionary.to_pylist()
+        parts = list(map(self._cache.find(distinct).__getitem__, distinct))
+        # Lay the ids of all chunks one after another, by their place among those of the distinct chunks.
+        ids, sizes = np.frombuffer(b"".join(parts), "<u4"), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        places = chunks.indices.to_numpy()
+        ends = np.cumsum(np.append(0, sizes[places]))
+        shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+        data = ids[np.repeat(shift, sizes[places]) + np.arange(ends[-1])].tobytes()
+        edges = (4 * ends[cut.offsets.to_numpy()]).tolist()
+        return [whole.get(i, data[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
 
 
 @functools.lru_cache(maxsize=2)

@@ -36,6 +36,16 @@ def test_byte_level_chunks_equal_whole_texts():
                [e.ids for e in whole.encode_batch(TEXTS, add_special_tokens=False)]
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    path = tokenizer_file("byte_bpe_50k.json")
+    whole, mine = Tokenizer.from_file(path), ByteLevelEncoder(path)
+    texts = [f"a word{mark} it's Ärger{mark}слово{mark}x{mark}\n\nNext" for mark in (",", ".", "...", "?!", "'s,", "»", "<|", "\u00a0")]
+    assert [np.frombuffer(i, "<u4").tolist() for i in mine.encode(texts)] == [
+        e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    known = mine._cache.find([])
+    assert " word" in known and not {" word,", " word.", " word...", " word?!"} & set(known)
+
+
 def test_tokens_of_mixed_white_space(tmp_path):
     # A vocabulary made up for the test: single characters, and line break plus space as one token.
     names = ["a", "b", "\u010a", "\u0109", "\u0120", "\u010a\u0120"]
