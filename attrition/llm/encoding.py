@@ -141,11 +141,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[list, list[str]]]:
     """Ids (column 0) and texts (column 1, null as empty) in slices of bounded size."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-        slices = np.cumsum(sizes, dtype="i8") // SLICE_BYTES
+        slices = np.cumsum(sizes, dtype="i8") // slice_bytes
         for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(slices)) + 1):
             if len(part):
                 rows = batch.slice(int(part[0]), len(part))

@@ -23,6 +23,7 @@ FRAME, STEP = 12, 6          # longer words are read in frames of so many letter
 INSULTS, PLAIN = 48, 96      # landmark strings of either kind
 EDGES = ".,;:!?\"'()[]{}<>«»“”„¿¡…"
 CACHED_WORDS = 400_000
+SLICE_BYTES = 500_000  # text whose words a task holds at once
 NO_WORDS = -2.0  # decision value of a text without words
 # Places of every subsequence in a frame, and what its span makes of it.
 TRIPLES = np.array(list(itertools.combinations(range(FRAME), ORDER)))
@@ -164,7 +165,7 @@ def _word_evidence(sample: DataFrame) -> DataFrame:
     """
 
     def run(batches):
-        for labels, texts in text_slices(batches):
+        for labels, texts in text_slices(batches, SLICE_BYTES):
             seen = set()
             for label, text in zip(labels, texts):
                 words = words_of(text)
@@ -234,7 +235,7 @@ def _document_margins(docs: DataFrame, model: ToxicityModel, key: str) -> DataFr
 
     def run(batches):
         judge = _text_margins(model)
-        for keys, texts in text_slices(batches):
+        for keys, texts in text_slices(batches, SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([pa.array(keys, key_type), pa.array(judge(texts), pa.float64())], [key, "margin"])
 
     key_type = to_arrow_type(docs.schema[key].dataType)
@@ -310,7 +311,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Da
         judge = _text_margins(model)
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch.column(place)], ["row", "text"])
-            margins = np.array([m for _, part in text_slices([texts]) for m in judge(part)], float)
+            margins = np.array([m for _, part in text_slices([texts], SLICE_BYTES) for m in judge(part)], float)
             yield batch.filter(pa.array(model.probability(margins) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from attrition.llm import toxicity
 
@@ -61,3 +62,18 @@ def test_odd_rows(spark):
         scores = [r.score for r in toxicity.score_toxicity(docs, model).collect()]
         assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_tasks_hold_the_words_of_few_texts_at_once(monkeypatch):
+    held = []
+    monkeypatch.setattr(toxicity, "_text_margins", lambda model: lambda texts: held.append(sum(map(len, texts))) or [0.0] * len(texts))
+    monkeypatch.setattr(toxicity, "train_toxicity_model", lambda docs, labels: toxicity.ToxicityModel(np.zeros(1, "u4"), np.zeros((2,) * 3), 0.0))
+
+    class Documents:
+        columns, schema = ["text"], None
+
+        def mapInArrow(self, run, schema):
+            return run([pa.RecordBatch.from_arrays([pa.array(["word " * 2_000] * 300)], ["text"])])
+
+    list(toxicity.drop_toxic(Documents(), None))
+    assert sum(held) == 3_000_000 and max(held) <= 510_000
