@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attrition.operators.drift import ks_pvalue, long_values
+from attrition.functions.parsing import nan_to_null
+from attrition.operators.drift import ks_pvalue
 from attrition.operators.joins import join_lookup
 
 # Ranks read from a sketch of this size are off by about 0.17 % of the rows (with 99 % confidence).
@@ -24,8 +25,12 @@ QUANTILES = 500
 
 def column_sketches(df: DataFrame, columns: list[str], group_cols: list[str]) -> DataFrame:
     """(groups, column_name, n, sketch) of the values that are present."""
-    return long_values(df, columns, group_cols).groupBy(*group_cols, "column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+    # One group for all columns: with one for each, there are so many that Spark sorts every value to aggregate them.
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
+    sides = [F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n"),
+                      F.kll_sketch_agg_double(v, F.lit(SKETCH_SIZE)).alias("sketch")) for c, v in values.items()]
+    return df.groupBy(*group_cols).agg(F.array(*sides).alias("_sides")).select(
+        *group_cols, F.inline("_sides")).where("n > 0")
 
 
 def merge_sketches(sketches: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -56,6 +61,8 @@ def ks_from_sketches(base: DataFrame, current: DataFrame) -> DataFrame:
     sides = join_lookup(current.withColumnsRenamed({"n": "n_current", "sketch": "_current"}),
                         base.select("column_name", F.col("n").alias("n_base"), F.col("sketch").alias("_base")),
                         "column_name", "left")
+    # Few rows, but each one asks its sketches for hundreds of ranks.
+    sides = sides.repartition(sides.sparkSession.sparkContext.defaultParallelism)
     distance = F.lit(None).cast("double")
     for name, at in points.items():
         gaps = F.zip_with(F.kll_sketch_get_rank_double("_base", at), F.kll_sketch_get_rank_double("_current", at),

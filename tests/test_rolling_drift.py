@@ -55,3 +55,11 @@ def test_days_without_requests(spark):
 def test_job(spark, small_dir):
     assert rolling_input_drift_job(spark, small_dir).columns == [
         "day", "column_name", "n_base", "n_current", "statistic", "pvalue", "drift"]
+
+
+def test_sketches_read_each_row_once(spark):
+    rows = spark.range(5).selectExpr("id", "CASE WHEN id > 2 THEN id END AS some", "CAST(NULL AS DOUBLE) AS none")
+    sketches = column_sketches(rows, ["id", "some", "none"], [])
+    assert {r.column_name: r.n for r in sketches.collect()} == {"id": 5, "some": 2}
+    plan = sketches._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan[plan.index("Aggregate"):]  # no row for each column before they are aggregated
