@@ -51,7 +51,8 @@ def model_disagreement(requests: DataFrame, models: list[CatalogModel]) -> DataF
     day's requests on which any two models, the serving one included, differ.
     """
     serving = serving_model(models).model_id
-    records = R.coerce_records(earliest_per_request(requests)).where(F.col("accepted"))
+    # Trees and linear models each read the records; written out, payloads are parsed once.
+    records = cut_lineage(R.coerce_records(earliest_per_request(requests)).where(F.col("accepted")))
     scored = score_models(R.scoring_inputs(records), models, row_id="request_id", keep=["received_at"])
     score = nan_to_null(F.col("probability"))
     # One row per request, with one column per model.
