@@ -36,13 +36,13 @@ class EscalationStream(RequestScoringStream):
     change or withdraw them, and a repeated batch writes the same files again.
     """
 
-    def handle(self, firsts: DataFrame, batch_id: int) -> None:
-        super().handle(firsts, batch_id)
+    def write_outputs(self, records: DataFrame, batch_id: int) -> None:
+        super().write_outputs(records, batch_id)
         written = self._read("scored")
         if written is None:
             return
         # Replaced rows are still in the table, so their customers are reviewed too.
-        customers = written.join(firsts.select("request_id"), "request_id", "left_semi").select("customer_id").distinct().persist()
+        customers = written.join(records.select("request_id"), "request_id", "left_semi").select("customer_id").distinct().persist()
         tag = F.lit(batch_id).cast("long").alias("batch_id")
         self._write(customers.select("customer_id", tag), "reviews", ["batch_id"])
         history = self._current("scored").join(customers, "customer_id", "left_semi")

@@ -70,6 +70,20 @@ def test_only_new_and_earlier_copies_pass(spark, out_dir):
     assert sorted(passed, key=str) == sorted(want, key=str)
 
 
+def test_a_batch_is_read_once(spark, small_dir, out_dir):
+    reads = os.path.join(out_dir, "reads")
+
+    def note(payload):
+        with open(reads, "a") as file:
+            file.write(".")
+        return payload
+
+    table = spark.read.parquet(f"{small_dir}/score_requests.parquet").where("request_id < 100").dropDuplicates(["request_id"])
+    firsts = table.withColumns({"payload": F.udf(note)("payload"), "handled_at": F.lit(None).cast("timestamp")})
+    EscalationStream(spark, serving_model(load_catalog(spark, small_dir)), os.path.join(out_dir, "out")).handle(firsts, 0)
+    assert os.path.getsize(reads) == table.count() > 0
+
+
 def test_each_batch_writes_one_file_a_date(spark, out_dir):
     job = S.RequestScoringStream(spark, None, out_dir)
     rows = spark.range(0, 400, 1, 4).selectExpr("id", "date_add(DATE'2024-01-01', int(id % 3)) AS day", "0L AS batch_id")
