@@ -9,8 +9,8 @@ from attrition.contract import CATEGORICAL_INPUTS, REQUEST_INTEGER_INPUTS, SCORI
 from attrition.functions.categories import decode_code
 from attrition.session import spread
 
-# A JSON number or a decimal string: sign, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A JSON number or a decimal string: sign, digits, optional fraction and exponent, white space around them.
+NUMBER_PATTERN = r"^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\x0B\f]*$"
 
 WHITE_SPACE = " \t\n\r\v\f"
 
@@ -20,8 +20,7 @@ REQUEST_TYPES = {name: ("int" if name in REQUEST_INTEGER_INPUTS else "double")
 
 def _number(text: Column) -> Column:
     """The number that a field's text stands for, or NULL."""
-    text = F.trim(text, F.lit(WHITE_SPACE))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))  # the cast skips white space
 
 
 def _typed(name: str) -> Column:
