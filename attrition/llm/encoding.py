@@ -25,7 +25,7 @@ SPACE_BETWEEN = re.compile(r" (?<=\s )(?=\s)")
 # A letter and the punctuation mark after it, where a word always ends.
 WORD_END = r"([A-Za-z\x{00c0}-\x{00d6}\x{00d8}-\x{00f6}\x{00f8}-\x{02af}\x{0400}-\x{0481}])([!-&(-/:-@\[-`{-~])"
 # Bytes of text handled at once in a task.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 class ChunkCache:
